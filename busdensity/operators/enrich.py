@@ -57,18 +57,21 @@ def latest_poll(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
             .limit(1))
 
 
-def latest_poll_arrivals(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
+def latest_poll_arrivals(polls: DataFrame, arrivals: DataFrame,
+                         poll_id: int | None = None) -> DataFrame:
     """Prediction rows of the newest poll, with the poll's requested_at.
 
-    The poll id is looked up first and applied as a literal filter, so the scan
-    of the prediction table is pruned to that poll's row groups.
+    The poll id is looked up first (or given) and applied as a literal filter,
+    so the scan of the prediction table is pruned to that poll's row groups.
     """
-    newest = latest_poll(polls, arrivals)
-    row = newest.select("poll_id").first()
-    if row is None:
-        return arrivals.limit(0).withColumn("requested_at", F.lit(None).cast("timestamp"))
-    poll_rows = arrivals.where(F.col("poll_id") == F.lit(row["poll_id"]))
-    return poll_rows.join(F.broadcast(newest), "poll_id")
+    if poll_id is None:
+        row = latest_poll(polls, arrivals).select("poll_id").first()
+        if row is None:
+            return arrivals.limit(0).withColumn("requested_at", F.lit(None).cast("timestamp"))
+        poll_id = row["poll_id"]
+    poll = polls.where(F.col("poll_id") == F.lit(poll_id)).select("poll_id", "requested_at")
+    poll_rows = arrivals.where(F.col("poll_id") == F.lit(poll_id))
+    return poll_rows.join(F.broadcast(poll), "poll_id")
 
 
 def labelled_stops(clustered: DataFrame) -> DataFrame:
@@ -115,7 +118,9 @@ def enrich_arrivals(arrivals: DataFrame, clustered: DataFrame, catalogue: DataFr
     """
     real = arrivals.where(real_stop_id())
     ids = real.select("naptanId").distinct()
-    resolution = resolve_stops(ids, clustered, catalogue).drop("resolved_by")
+    # the resolution has at most one row per stop table row: materialise it once
+    # so that its size check and the join do not repeat the nearest-stop search
+    resolution = resolve_stops(ids, clustered, catalogue).drop("resolved_by").checkpoint()
     joined = join_dimension(real, resolution, "naptanId", "inner")
     columns = list(SNAPSHOT_EXTRA_COLUMNS if keep_extra else SNAPSHOT_COLUMNS)
     if keep_poll:

@@ -23,6 +23,10 @@ from busdensity.session import checkpoint_root
 # Cube side of the first search level, in km of arc, and the growth per level.
 FIRST_LEVEL_KM = 2.0
 LEVEL_GROWTH = 8.0
+# Points left after a level are compared with every target at once when that
+# makes at most this many pairs (typically a few stray points, such as (0, 0));
+# otherwise the search goes on with larger cubes.
+DIRECT_PAIRS_LIMIT = 20_000_000
 
 _NEIGHBOUR_OFFSETS = list(product((-1, 0, 1), repeat=3))
 
@@ -48,6 +52,13 @@ def _cells(x, y, z, side: float):
     return [F.floor(c / F.lit(side)).cast("long") for c in (x, y, z)]
 
 
+def _no_rows(points: DataFrame) -> DataFrame:
+    return points.limit(0).select(
+        "latitude", "longitude", F.lit(None).cast("string").alias("nearest_naptanId"),
+        F.lit(None).cast("long").alias("clusterAgglomerative"),
+        F.lit(None).cast("double").alias("distance_km"))
+
+
 def nearest_targets(points: DataFrame, targets: DataFrame,
                     first_level_km: float = FIRST_LEVEL_KM,
                     growth: float = LEVEL_GROWTH) -> DataFrame:
@@ -60,6 +71,9 @@ def nearest_targets(points: DataFrame, targets: DataFrame,
     naptanId, then the lowest label.  No targets means no rows.
     """
     checkpoint_root(points.sparkSession)
+    n_targets = targets.count()
+    if n_targets == 0:
+        return _no_rows(points)
 
     q = points.select("latitude", "longitude").distinct()
     qx, qy, qz = unit_vector("latitude", "longitude")
@@ -72,13 +86,11 @@ def nearest_targets(points: DataFrame, targets: DataFrame,
         tx.alias("tx"), ty.alias("ty"), tz.alias("tz"))
 
     found: list[DataFrame] = []
-    t = t.checkpoint()
-    pending = q.checkpoint()
-    if t.isEmpty():
-        pending = pending.limit(0)
-    for side in _levels(first_level_km, growth):
-        if pending.isEmpty():
-            break
+    pending = q
+    levels = _levels(first_level_km, growth)
+    i = 0
+    while True:
+        side = levels[i]
         cx, cy, cz = _cells(F.col("qx"), F.col("qy"), F.col("qz"), side)
         probes = (pending
                   .select("latitude", "longitude",
@@ -98,21 +110,21 @@ def nearest_targets(points: DataFrame, targets: DataFrame,
                 .groupBy("latitude", "longitude")
                 .agg(F.min("c").alias("best")))
         if side >= 2.0:
-            accepted = best
-        else:
-            # within the searched cubes; a small margin absorbs rounding
-            limit_km = 2.0 * EARTH_RADIUS_KM * math.asin(side / 2.0) * (1.0 - 1e-9)
-            accepted = best.where(F.col("best.d") <= F.lit(limit_km))
-        accepted = accepted.checkpoint()
+            found.append(best)
+            break
+        # within the searched cubes; a small margin absorbs rounding
+        limit_km = 2.0 * EARTH_RADIUS_KM * math.asin(side / 2.0) * (1.0 - 1e-9)
+        accepted = best.where(F.col("best.d") <= F.lit(limit_km))
         found.append(accepted)
         pending = pending.join(accepted.select("latitude", "longitude"),
                                ["latitude", "longitude"], "left_anti").checkpoint()
+        left = pending.count()
+        if left == 0:
+            break
+        # few points left: compare them with every target (the last level);
+        # otherwise widen the cubes
+        i = len(levels) - 1 if left * n_targets <= DIRECT_PAIRS_LIMIT else i + 1
 
-    if not found:
-        return q.limit(0).select(
-            "latitude", "longitude", F.lit(None).cast("string").alias("nearest_naptanId"),
-            F.lit(None).cast("long").alias("clusterAgglomerative"),
-            F.lit(None).cast("double").alias("distance_km"))
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

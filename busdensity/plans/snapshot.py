@@ -27,19 +27,19 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def latest_snapshot(spark: SparkSession, root: str, keep_extra: bool = False,
-                    clustered: DataFrame | None = None) -> DataFrame:
+                    clustered: DataFrame | None = None, poll_id: int | None = None) -> DataFrame:
     """Snapshot rows of the newest successful non-empty poll (not yet published)."""
     polls, arrivals, stored, catalogue = _inputs(spark, root)
-    rows = enrich.latest_poll_arrivals(polls, arrivals)
+    rows = enrich.latest_poll_arrivals(polls, arrivals, poll_id)
     return enrich.enrich_arrivals(rows, stored if clustered is None else clustered,
                                   catalogue, keep_extra=keep_extra)
 
 
-def snapshot_version(polls: DataFrame, arrivals: DataFrame) -> int | None:
-    """Version number of the newest poll's snapshot: its request time in microseconds."""
+def newest_poll_version(polls: DataFrame, arrivals: DataFrame) -> tuple[int, int] | None:
+    """(poll_id, version) of the newest poll; the version is its request time in microseconds."""
     row = (enrich.latest_poll(polls, arrivals)
-           .select(F.unix_micros("requested_at").alias("v")).first())
-    return None if row is None else int(row["v"])
+           .select("poll_id", F.unix_micros("requested_at").alias("v")).first())
+    return None if row is None else (int(row["poll_id"]), int(row["v"]))
 
 
 def publish_latest_snapshot(spark: SparkSession, root: str, out_root: str,
@@ -51,13 +51,14 @@ def publish_latest_snapshot(spark: SparkSession, root: str, out_root: str,
     False when publishing failed after ``max_attempts`` tries.
     """
     polls, arrivals, _, _ = _inputs(spark, root)
-    version = snapshot_version(polls, arrivals)
-    if version is None:
+    newest = newest_poll_version(polls, arrivals)
+    if newest is None:
         return True
+    poll_id, version = newest
     live = published.latest_version(spark, out_root)
     if live is not None and live >= version:
         return True
-    rows = latest_snapshot(spark, root, clustered=clustered)
+    rows = latest_snapshot(spark, root, clustered=clustered, poll_id=poll_id)
     return published.publish(rows, out_root, version, max_attempts=max_attempts)
 
 
