@@ -39,22 +39,30 @@ def successful_polls(polls: DataFrame) -> DataFrame:
     return polls.where(F.col("status") == 200)
 
 
-def polls_with_rows(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Successful polls that landed at least one prediction."""
-    landed = arrivals.select("poll_id").distinct()
-    return successful_polls(polls).join(landed, "poll_id", "left_semi")
-
-
-def latest_poll(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The newest successful non-empty poll (poll_id, requested_at), at most one row.
-
-    Newest means greatest requested_at, ties to the greater poll_id; landing
-    order plays no part.
+def find_latest_poll(polls: DataFrame, arrivals: DataFrame, first_batch: int = 8):
+    """The newest successful poll that landed rows, as a Row (poll_id, requested_at, version).
+
+    Candidate polls are taken newest first, a few at a time, and their rows are
+    looked for with an ``IN`` filter that the Parquet scan applies to row-group
+    statistics (and partition pruning where the table is partitioned by poll),
+    so the prediction table is never scanned whole.  ``version`` is the request
+    time in microseconds.  None when no successful poll has rows.
     """
-    return (polls_with_rows(polls, arrivals)
-            .select("poll_id", "requested_at")
-            .orderBy(F.col("requested_at").desc_nulls_last(), F.col("poll_id").desc())
-            .limit(1))
+    ordered = (successful_polls(polls)
+               .select("poll_id", "requested_at", F.unix_micros("requested_at").alias("version"))
+               .orderBy(F.col("requested_at").desc_nulls_last(), F.col("poll_id").desc()))
+    offset, size = 0, first_batch
+    while True:
+        candidates = ordered.offset(offset).limit(size).collect()
+        if not candidates:
+            return None
+        ids = [r["poll_id"] for r in candidates]
+        landed = {r["poll_id"] for r in arrivals.where(F.col("poll_id").isin(ids))
+                  .select("poll_id").distinct().collect()}
+        for r in candidates:
+            if r["poll_id"] in landed:
+                return r
+        offset, size = offset + size, size * 2
 
 
 def latest_poll_arrivals(polls: DataFrame, arrivals: DataFrame,
@@ -65,7 +73,7 @@ def latest_poll_arrivals(polls: DataFrame, arrivals: DataFrame,
     so the scan of the prediction table is pruned to that poll's row groups.
     """
     if poll_id is None:
-        row = latest_poll(polls, arrivals).select("poll_id").first()
+        row = find_latest_poll(polls, arrivals)
         if row is None:
             return arrivals.limit(0).withColumn("requested_at", F.lit(None).cast("timestamp"))
         poll_id = row["poll_id"]

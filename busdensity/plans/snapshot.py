@@ -37,9 +37,8 @@ def latest_snapshot(spark: SparkSession, root: str, keep_extra: bool = False,
 
 def newest_poll_version(polls: DataFrame, arrivals: DataFrame) -> tuple[int, int] | None:
     """(poll_id, version) of the newest poll; the version is its request time in microseconds."""
-    row = (enrich.latest_poll(polls, arrivals)
-           .select("poll_id", F.unix_micros("requested_at").alias("v")).first())
-    return None if row is None else (int(row["poll_id"]), int(row["v"]))
+    row = enrich.find_latest_poll(polls, arrivals)
+    return None if row is None else (int(row["poll_id"]), int(row["version"]))
 
 
 def publish_latest_snapshot(spark: SparkSession, root: str, out_root: str,
@@ -149,8 +148,8 @@ def unmatched_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def enrichment_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts through the enrichment of the newest poll."""
     polls, arrivals, stored, catalogue = _inputs(spark, root)
-    newest = enrich.latest_poll(polls, arrivals).first()
-    rows = enrich.latest_poll_arrivals(polls, arrivals)
+    newest = enrich.find_latest_poll(polls, arrivals)
+    rows = enrich.latest_poll_arrivals(polls, arrivals, None if newest is None else newest["poll_id"])
     labelled_ids = (enrich.labelled_stops(stored).select("naptanId").distinct()
                     .withColumn("_matched", F.lit(True)))
     unmatched = (enrich.unmatched_arrivals(rows, stored, catalogue)

@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from busdensity import schemas
 from busdensity.functions.times import instant_from_parts
 
 # CSV options shared by every stop and snapshot file: quotes are doubled inside
-# fields, spaces are kept, embedded new lines are allowed.
+# fields, spaces are kept, embedded new lines are allowed.  Nulls are empty
+# fields, so an empty text value reads back as null.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -70,6 +72,20 @@ def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ARRIVALS).parquet(path)
 
 
+def read_arrival_payloads(spark: SparkSession, path: str, poll_id: int | None = None) -> DataFrame:
+    """Raw feed payloads (one JSON array of predictions per file) as prediction rows.
+
+    Fields the feed adds beyond the declared ones are ignored; a failed poll's
+    payload (an error object, or no file) yields no rows.  ``poll_id`` tags the
+    rows when the payload does not carry it.
+    """
+    fields = [f for f in schemas.ARRIVALS.fields if f.name != "poll_id"]
+    rows = (spark.read.schema(T.StructType(fields)).option("multiLine", "true")
+            .option("mode", "PERMISSIVE").json(path))
+    rows = rows.where(F.col("timeToStation").isNotNull() | F.col("naptanId").isNotNull())
+    return rows.select(F.lit(poll_id).cast("long").alias("poll_id"), *[f.name for f in fields])
+
+
 def read_clustered_stops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CLUSTERED_STOPS).parquet(path)
 
