@@ -4,12 +4,17 @@ MLlib's k-means runs on the distinct points weighted by their catalogue rows,
 which is the same objective as clustering every row, and guarantees that
 equal points share a label.  It runs with a zero tolerance until no centre
 moves, so the result is a fixed point: every point is labelled with its
-nearest centre and every centre is the mean of its points.  When k is at
-least the number of distinct points, each point is its own cluster.
+nearest centre and every centre is the mean of its points.  Stop coordinates
+are tightly grouped, so single k-means|| starts often settle in poor local
+optima; several starts (seeds ``seed``, ``seed + 1``, ...) run as concurrent
+Spark jobs and the lowest inertia wins.  When k is at least the number of
+distinct points, each point is its own cluster.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -21,17 +26,43 @@ from busdensity.functions.geo import usable_point
 DEFAULT_K = 150
 DEFAULT_SEED = 42
 MAX_ITER = 500
+# Independent starts per k, and k-means|| initialisation rounds per start.
+RESTARTS = 8
+INIT_STEPS = 5
+# Fits submitted to Spark at the same time.
+PARALLEL_FITS = 8
+
+
+def _features(points: DataFrame) -> DataFrame:
+    assembler = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
+    return assembler.transform(points).select("latitude", "longitude", "weight", "features")
+
 
+def _fit_models(data: DataFrame, ks: list[int], seed: int, restarts: int) -> dict[int, object]:
+    """Best MLlib model (least training cost, then lowest seed) for every k."""
+    def fit(task):
+        k, s = task
+        model = KMeans(k=k, seed=s, maxIter=MAX_ITER, tol=0.0, initSteps=INIT_STEPS,
+                       weightCol="weight", featuresCol="features", predictionCol="label").fit(data)
+        return k, s, model.summary.trainingCost, model
 
-def _fit(points: DataFrame, k: int, seed: int) -> DataFrame:
+    tasks = [(k, seed + r) for k in ks for r in range(restarts)]
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        results = list(pool.map(fit, tasks))
+    best: dict[int, tuple] = {}
+    for k, s, cost, model in results:
+        if k not in best or (cost, s) < best[k][:2]:
+            best[k] = (cost, s, model)
+    return {k: v[2] for k, v in best.items()}
+
+
+def _fit(points: DataFrame, k: int, seed: int, restarts: int = RESTARTS) -> DataFrame:
     """(latitude, longitude, label) of each weighted point for ``k`` clusters."""
     distinct = points.count()
     if k >= distinct:
         return points.select("latitude", "longitude", F.col("pid").cast("int").alias("label"))
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features")
-    data = features.transform(points).select("latitude", "longitude", "weight", "features").cache()
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITER, tol=0.0, weightCol="weight",
-                   featuresCol="features", predictionCol="label").fit(data)
+    data = _features(points).cache()
+    model = _fit_models(data, [k], seed, restarts)[k]
     labelled = model.transform(data).select("latitude", "longitude", F.col("label").cast("int"))
     return labelled.checkpoint()
 
@@ -54,14 +85,19 @@ def kmeans(stops: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> Da
     return labels_to_rows(stops, labels, ["cluster_KMeans"])
 
 
-def kmeans_elbow(stops: DataFrame, ks=range(1, 21), seed: int = DEFAULT_SEED) -> DataFrame:
+def kmeans_elbow(stops: DataFrame, ks=range(1, 21), seed: int = DEFAULT_SEED,
+                 restarts: int = RESTARTS) -> DataFrame:
     """(k, inertia) for each k.
 
     k = 1 is exact: n times the sum of the population variances.  Larger k
-    fit k-means; k at or above the number of distinct points gives 0.
+    fit k-means (all k and starts as concurrent jobs); k at or above the number
+    of distinct points gives 0.
     """
     spark = stops.sparkSession
     points = weighted_points(stops)
+    distinct = points.count()
+    fitted = [k for k in ks if 1 < k < distinct]
+    models = _fit_models(_features(points).cache(), fitted, seed, restarts) if fitted else {}
     rows = []
     for k in ks:
         if k == 1:
@@ -69,7 +105,9 @@ def kmeans_elbow(stops: DataFrame, ks=range(1, 21), seed: int = DEFAULT_SEED) ->
             row = usable.agg((F.count(F.lit(1)) * (F.var_pop("latitude") + F.var_pop("longitude")))
                              .alias("inertia")).first()
             value = float(row["inertia"] or 0.0)
+        elif k in models:
+            value = float(models[k].summary.trainingCost)
         else:
-            value = inertia(_fit(points, k, seed), points)
+            value = 0.0
         rows.append((int(k), value))
     return spark.createDataFrame(rows, "k INT, inertia DOUBLE")
