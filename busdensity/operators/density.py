@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from busdensity.functions.colors import density_color
+from busdensity.session import checkpoint_root
 
 DEFAULT_HORIZON_MINUTES = 10
 DENSITY_COLUMNS = ["clusterAgglomerative", "buses_approaching", "latitude", "longitude",
@@ -61,19 +62,22 @@ def area_counts(snapshot: DataFrame, minutes: float = DEFAULT_HORIZON_MINUTES,
 def scale_density(counts: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Add density_norm = (n - lo) / (hi - lo) and its colour.
 
-    Without ``group`` the bounds are scalar subqueries over the counts, so no
-    rows move to one task.  With ``group`` (several snapshots or horizons at
-    once) the bounds are aggregated per group and joined back.
+    The per-area counts are computed once.  With ``group`` (several snapshots
+    or horizons at once) the bounds come from a window per group, which holds
+    one group's areas only.  Without it the counts, one row per area, are
+    materialised and the two bounds read back as constants, so the snapshot is
+    not aggregated a second time and no rows move to one task.
     """
     n = F.col("buses_approaching")
     if group:
-        bounds = counts.groupBy(*group).agg(F.min(n).alias("_lo"), F.max(n).alias("_hi"))
-        scaled = counts.join(bounds, group)
+        w = Window.partitionBy(*group)
+        scaled = counts.withColumn("_lo", F.min(n).over(w)).withColumn("_hi", F.max(n).over(w))
         lo, hi = F.col("_lo"), F.col("_hi")
     else:
-        scaled = counts
-        lo = counts.select(F.min(n)).scalar()
-        hi = counts.select(F.max(n)).scalar()
+        checkpoint_root(counts.sparkSession)
+        scaled = counts.checkpoint()
+        bounds = scaled.agg(F.min(n).alias("lo"), F.max(n).alias("hi")).first()
+        lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     norm = F.when(hi == lo, F.lit(0.0)).otherwise((n - lo).cast("double") / (hi - lo).cast("double"))
     return (scaled.withColumn("density_norm", norm)
             .withColumn("color", density_color("density_norm"))

@@ -50,3 +50,15 @@ def test_plan_prunes_the_poll_and_broadcasts_stops(spark):
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_history_scans_the_feed_once(spark):
+    plan = jobs.density_history(spark, data_dir("sf0.01"))._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("arrivals.parquet") == 1
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_density_scaling_needs_no_second_aggregation(spark):
+    plan = jobs.bus_density(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Subquery" not in plan
