@@ -28,7 +28,10 @@ from busdensity.operators.ranking import number_rows
 from busdensity.session import checkpoint_root
 
 DEFAULT_THRESHOLD = 0.001
-# The first merge bound is the threshold divided by 2 ** STAGES.
+# The first merge bound is the threshold divided by 2 ** STAGES.  Starting
+# at the threshold keeps the number of rounds (each a few Spark jobs) low; for
+# catalogues much denser than a city's stops, a few stages keep the grid cells
+# of the first rounds small.
 STAGES = 0
 MAX_ROUNDS_PER_STAGE = 200
 # Rounds between checkpoints of the point -> cluster map.

@@ -101,10 +101,14 @@ def arrivals_by_vehicle(spark: SparkSession, root: str, out_path: str | None = N
     """The feed history sorted by vehicle (binary order, null last), also written in order."""
     rows = read_arrivals(spark, LandedTables(root).arrivals).select(
         "vehicleId", "naptanId", "lineId", "timestamp", "timeToStation", "stationName")
-    ordered = rows.orderBy(F.col("vehicleId").asc_nulls_last())
+    # Rows of one vehicle may come in any order; a hash of the row as second
+    # key lets the range partitioner split a heavily repeated vehicle (or the
+    # null vehicle) over several tasks instead of one.
+    order = [F.col("vehicleId").asc_nulls_last(), F.xxhash64(*rows.columns).asc()]
     out_path = out_path or new_run_folder(spark, "arrivals-by-vehicle")
-    ordered.write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(rows.schema).parquet(out_path).orderBy(F.col("vehicleId").asc_nulls_last())
+    rows.orderBy(*order).write.mode("errorifexists").parquet(out_path)
+    written = spark.read.schema(rows.schema).parquet(out_path)
+    return written.orderBy(F.col("vehicleId").asc_nulls_last(), F.xxhash64(*rows.columns).asc())
 
 
 def parse_stop_responses(spark: SparkSession, root: str) -> DataFrame:
