@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped to every task.  Stop tables hold
-# tens of thousands of rows per city; this bound keeps a broadcast well under
-# the executor memory even with long names.
-MAX_BROADCAST_ROWS = 2_000_000
+# tens of thousands of rows per city; resolved stop rows are about 50 bytes,
+# so this bound keeps a broadcast near 50 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",

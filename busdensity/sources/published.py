@@ -12,6 +12,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from busdensity import schemas
 from busdensity.sources.tables import CSV_OPTIONS
@@ -107,8 +109,16 @@ def read_latest(spark: SparkSession, root: str, schema, fmt: str = "csv") -> Dat
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete published arrival snapshot."""
-    return read_latest(spark, root, schemas.SNAPSHOT)
+    """The newest complete published arrival snapshot.
+
+    Labels are read as doubles and cast, so files that wrote them as ``12.0``
+    read like those that wrote ``12``.
+    """
+    as_double = T.StructType([
+        T.StructField(f.name, T.DoubleType())
+        if f.name == "clusterAgglomerative" else f for f in schemas.SNAPSHOT.fields])
+    rows = read_latest(spark, root, as_double)
+    return rows.withColumn("clusterAgglomerative", F.col("clusterAgglomerative").cast("long"))
 
 
 def read_clustered_table(spark: SparkSession, root: str) -> DataFrame:
