@@ -1,4 +1,7 @@
-"""Builds small landed-table folders for tests."""
+"""Builds small landed-table folders for tests.
+
+Every row these helpers write is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -66,7 +69,7 @@ def write_parts(folder: str, name: str, frame: pd.DataFrame, parts: int, start:
 
 def arrival(poll_id, vehicle, stop, seconds, **extra) -> dict:
     row = {c: None for c in ARRIVAL_COLUMNS}
-    row.update(poll_id=poll_id, id=str(hash((poll_id, vehicle, stop, seconds)) % 10**9),
+    row.update(poll_id=poll_id, id=f"{poll_id}-{vehicle}-{stop}-{seconds}",
                vehicleId=vehicle, naptanId=stop, stationName=extra.get("stationName", "Stop"),
                lineId=extra.get("lineId", "25"), timestamp=extra.get("timestamp", "2025-07-12T12:57:00.0000000Z"),
                timeToStation=seconds, expectedArrival="2025-07-12T13:00:00Z", direction="inbound")

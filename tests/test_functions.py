@@ -1,4 +1,4 @@
-"""Column expressions and density rules on small built rows."""
+"""Column expressions and density rules on small built rows (all made up for the tests)."""
 
 import datetime as dt
 

@@ -9,6 +9,7 @@ from busdensity.plans import snapshot as jobs
 
 from .landed import UTC, arrival, catalogue_row, poll, write_table
 
+# made-up stops and predictions for the test
 STOPS = [
     ("A1", "Arch Station", 51.513, -0.159, 0),
     ("A2", "Arch Station", 51.514, -0.157, 0),

@@ -12,6 +12,7 @@ from busdensity.sources.tables import read_stop_catalogue
 
 from .landed import UTC, arrival, catalogue_row, poll, write_table
 
+# made-up request time; every table below is built for the test
 AT = dt.datetime(2025, 1, 15, 8, 0, tzinfo=UTC)
 
 
