@@ -1,15 +1,17 @@
 """Versioned outputs that readers switch to atomically.
 
-A published table is a folder of versions, ``<root>/v=<number>``.  A version is
-written completely before Spark's commit protocol adds ``_SUCCESS``; readers
-take the highest version that has it.  Overwriting in place would delete
-before writing and leave readers a gap, so nothing is ever overwritten: a
-failed or empty run simply adds no version and the previous one stays live.
+A published table is a folder of versions, ``<root>/v=<number>-<token>``.  A
+version is written completely before Spark's commit protocol adds
+``_SUCCESS``; readers take the highest version that has it.  Overwriting in
+place would delete before writing and leave readers a gap, so nothing is ever
+overwritten or deleted: every attempt writes a fresh folder, and a failed or
+empty run simply adds no complete version, so the previous one stays live.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,23 +33,55 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def complete_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int, str]:
+    """Complete folders ``<prefix><number>[-<token>]`` under ``parent``, by number.
+
+    A folder is complete once Spark's commit wrote ``_SUCCESS`` into it.  When
+    several attempts of one number completed, the first by name is used.
+    """
+    fs, p, jvm = _fs(spark, parent)
+    if not fs.exists(p):
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        number = name[len(prefix):].split("-", 1)[0]
+        if not number.isdigit() or int(number) in found:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found[int(number)] = status.getPath().toString()
+    return found
+
+
+def write_once(df: DataFrame, parent: str, prefix: str, number: int, fmt: str = "parquet",
+               partition_by: list[str] | None = None) -> str:
+    """Write ``df`` into a new folder ``<prefix><number>-<token>`` under ``parent``.
+
+    The folder is new for every attempt, so nothing is ever overwritten or
+    deleted; an attempt that dies leaves a folder without ``_SUCCESS`` that
+    readers skip.
+    """
+    path = f"{parent.rstrip('/')}/{prefix}{number:020d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.options(**CSV_OPTIONS).option("timestampNTZFormat", NTZ_FORMAT).csv(path)
+    else:
+        writer.parquet(path)
+    return path
+
+
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+    """The plain folder name of a version (attempts add a ``-<token>`` suffix)."""
+    return f"{root.rstrip('/')}/{_PREFIX}{version:020d}"
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write finished, ascending."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+    return sorted(complete_folders(spark, root, _PREFIX))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -56,20 +90,12 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def is_complete(spark: SparkSession, root: str, version: int) -> bool:
-    fs, p, jvm = _fs(spark, version_path(root, version) + "/_SUCCESS")
-    return fs.exists(p)
+    return version in complete_folders(spark, root, _PREFIX)
 
 
 def write_version(df: DataFrame, root: str, version: int, fmt: str = "csv") -> str:
-    """Write ``df`` as version ``version`` of the table at ``root``."""
-    path = version_path(root, version)
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS).option("timestampNTZFormat", NTZ_FORMAT)
-        writer.csv(path)
-    else:
-        writer.parquet(path)
-    return path
+    """Write ``df`` as a new attempt of version ``version`` of the table at ``root``."""
+    return write_once(df, root, _PREFIX, version, fmt)
 
 
 def publish(df: DataFrame, root: str, version: int, fmt: str = "csv",
@@ -77,9 +103,9 @@ def publish(df: DataFrame, root: str, version: int, fmt: str = "csv",
     """Publish ``df`` as a new version; True once it is readable.
 
     A version that is already complete is left alone, so replaying a run
-    changes nothing.  A failed attempt is retried up to ``max_attempts`` times
-    in total (the version folder belongs to this run, so a retry may replace
-    it); after that the failure is reported and the previous version stays.
+    changes nothing.  A failed attempt is retried in a fresh folder, up to
+    ``max_attempts`` tries in total; after that the failure is reported and the
+    previous version stays live.
     """
     spark = df.sparkSession
     if is_complete(spark, root, version):
@@ -89,19 +115,19 @@ def publish(df: DataFrame, root: str, version: int, fmt: str = "csv",
             write_version(df, root, version, fmt)
             return True
         except Exception as exc:  # reported below; the old version stays live
-            log.warning("publish attempt %d/%d of %s failed: %s",
-                        attempt, max_attempts, version_path(root, version), exc)
-    log.error("publishing %s failed; the previous version stays live",
-              version_path(root, version))
+            log.warning("publish attempt %d/%d of version %d under %s failed: %s",
+                        attempt, max_attempts, version, root, exc)
+    log.error("publishing version %d under %s failed; the previous version stays live",
+              version, root)
     return False
 
 
 def read_latest(spark: SparkSession, root: str, schema, fmt: str = "csv") -> DataFrame:
     """The newest complete version, or an empty frame when none exists."""
-    version = latest_version(spark, root)
-    if version is None:
+    folders = complete_folders(spark, root, _PREFIX)
+    if not folders:
         return spark.createDataFrame([], schema)
-    path = version_path(root, version)
+    path = folders[max(folders)]
     if fmt == "csv":
         return (spark.read.schema(schema).options(**CSV_OPTIONS)
                 .option("timestampNTZFormat", NTZ_FORMAT).csv(path))
@@ -124,3 +150,29 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def read_clustered_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete clustered stop table."""
     return read_latest(spark, root, schemas.CLUSTERED_STOPS, fmt="parquet")
+
+
+_BATCH_PREFIX = "batch="
+
+
+def land_once(df: DataFrame, parent: str, batch_id: int,
+              partition_by: list[str] | None = None) -> None:
+    """Keep one micro-batch's rows under ``parent``, once per batch id.
+
+    A replayed batch whose rows are already complete is skipped, so replays
+    neither duplicate nor delete anything.
+    """
+    if batch_id in complete_folders(df.sparkSession, parent, _BATCH_PREFIX):
+        return
+    write_once(df, parent, _BATCH_PREFIX, batch_id, partition_by=partition_by)
+
+
+def read_landed(spark: SparkSession, parent: str, schema, subpath: str | None = None) -> DataFrame:
+    """Rows of every complete landed batch under ``parent`` (optionally one subfolder of each)."""
+    folders = complete_folders(spark, parent, _BATCH_PREFIX)
+    paths = [f if subpath is None else f"{f}/{subpath}" for _, f in sorted(folders.items())]
+    if subpath is not None:
+        paths = [p for p in paths if _fs(spark, p)[0].exists(_fs(spark, p)[1])]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

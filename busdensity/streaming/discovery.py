@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from busdensity import schemas
 from busdensity.operators import discovery as disc
 from busdensity.sources.stop_files import append_catalogue_partition
-from busdensity.sources.tables import path_exists, read_catalogue_with_additions
+from busdensity.sources import published
+from busdensity.sources.tables import read_catalogue_with_additions
 from busdensity.streaming.sources import read_parquet_stream, trigger_args
 
 RUN_LOG_SCHEMA = T.StructType([
@@ -46,9 +47,7 @@ class DiscoveryFolders:
 
 def _failed_lookups(spark: SparkSession, folders: DiscoveryFolders) -> DataFrame:
     """Earlier runs' lookups in the shape of landed answers (failures count as state)."""
-    if not path_exists(spark, folders.run_log):
-        return spark.createDataFrame([], schemas.STOP_RESPONSES)
-    log = spark.read.schema(RUN_LOG_SCHEMA).parquet(folders.run_log)
+    log = published.read_landed(spark, folders.run_log, RUN_LOG_SCHEMA)
     # an answer that could not be stored counts as a failure (-1 when it was a 200)
     status = (F.when(F.col("stored"), F.lit(200))
               .when(F.col("status") == 200, F.lit(-1))
@@ -74,9 +73,10 @@ def discovery_batch_handler(catalogue_path: str, load_responses: Callable[[Spark
         stored = results.where(F.col("stored")).select("naptanId", "commonName", "latitude", "longitude")
         now = clock()
         append_catalogue_partition(stored, folders.additions, now)
-        (results.select(F.lit(batch_id).cast("long").alias("batch_id"),
-                        F.lit(now).cast("timestamp").alias("looked_up_at"), "*")
-         .write.mode("overwrite").parquet(f"{folders.run_log}/batch={batch_id}"))
+        published.land_once(
+            results.select(F.lit(batch_id).cast("long").alias("batch_id"),
+                           F.lit(now).cast("timestamp").alias("looked_up_at"), "*"),
+            folders.run_log, batch_id)
 
     return handle
 
@@ -96,8 +96,6 @@ def start_discovery_stream(spark: SparkSession, arrivals_path: str, catalogue_pa
 
 
 def read_run_log(spark: SparkSession, root: str) -> DataFrame:
-    folders = DiscoveryFolders(root)
-    if not path_exists(spark, folders.run_log):
-        return spark.createDataFrame([], RUN_LOG_SCHEMA)
-    return (spark.read.schema(RUN_LOG_SCHEMA).parquet(folders.run_log)
+    """Every completed discovery run's lookup outcomes."""
+    return (published.read_landed(spark, DiscoveryFolders(root).run_log, RUN_LOG_SCHEMA)
             .select(*[f.name for f in RUN_LOG_SCHEMA.fields]))

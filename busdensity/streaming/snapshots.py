@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from busdensity import schemas
 from busdensity.operators import enrich
 from busdensity.sources import published
-from busdensity.sources.tables import path_exists
 from busdensity.streaming.sources import read_parquet_stream, trigger_args
 
 ARRIVAL_FIELDS = [f.name for f in schemas.ARRIVALS.fields]
@@ -70,10 +69,8 @@ _ARRIVALS_WITHOUT_POLL = T.StructType([f for f in schemas.ARRIVALS.fields if f.n
 
 def _newest_poll(spark: SparkSession, folders: SnapshotFolders):
     """(poll_id, requested_at, rows) of the newest successful poll with rows read so far."""
-    if not (path_exists(spark, folders.polls) and path_exists(spark, folders.poll_rows)):
-        return None
-    polls = spark.read.schema(schemas.POLLS).parquet(folders.polls)
-    rows = (spark.read.schema(POLL_ROWS_SCHEMA).parquet(folders.poll_rows)
+    polls = published.read_landed(spark, folders.polls, schemas.POLLS)
+    rows = (published.read_landed(spark, folders.poll_rows, POLL_ROWS_SCHEMA)
             .groupBy("poll_id").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0))
     return (polls.where(F.col("status") == 200).dropDuplicates(["poll_id"])
             .join(rows, "poll_id")
@@ -82,9 +79,7 @@ def _newest_poll(spark: SparkSession, folders: SnapshotFolders):
 
 
 def _last_published(spark: SparkSession, folders: SnapshotFolders, before: int):
-    if not path_exists(spark, folders.publish_log):
-        return None
-    return (spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(folders.publish_log)
+    return (published.read_landed(spark, folders.publish_log, PUBLISH_LOG_SCHEMA)
             .where(F.col("version") < before)
             .orderBy(F.col("version").desc()).first())
 
@@ -94,18 +89,17 @@ def _land_batch(batch: DataFrame, batch_id: int, folders: SnapshotFolders) -> No
     polls = batch.where(F.col("kind") == "poll").select(
         *[F.col(f.name) if f.name in _POLL_FIELDS_KEPT
           else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.POLLS.fields])
-    polls.write.mode("overwrite").parquet(f"{folders.polls}/batch={batch_id}")
+    published.land_once(polls, folders.polls, batch_id)
     arrivals = batch.where(F.col("kind") == "arrival").select(*ARRIVAL_FIELDS)
-    (arrivals.write.mode("overwrite").partitionBy("poll_id")
-     .parquet(f"{folders.arrivals}/batch={batch_id}"))
-    (arrivals.groupBy("poll_id").agg(F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(f"{folders.poll_rows}/batch={batch_id}"))
+    published.land_once(arrivals, folders.arrivals, batch_id, partition_by=["poll_id"])
+    published.land_once(arrivals.groupBy("poll_id").agg(F.count(F.lit(1)).alias("rows")),
+                        folders.poll_rows, batch_id)
 
 
 def poll_rows_so_far(spark: SparkSession, folders: SnapshotFolders, poll_id: int) -> DataFrame:
     """Every prediction of one poll landed by the stream so far."""
-    return (spark.read.schema(_ARRIVALS_WITHOUT_POLL)
-            .parquet(f"{folders.arrivals}/batch=*/poll_id={poll_id}")
+    return (published.read_landed(spark, folders.arrivals, _ARRIVALS_WITHOUT_POLL,
+                                  subpath=f"poll_id={poll_id}")
             .withColumn("poll_id", F.lit(poll_id).cast("long")))
 
 
@@ -128,15 +122,16 @@ def snapshot_batch_handler(folders: SnapshotFolders,
         if last is not None and last["poll_id"] == newest["poll_id"] and last["rows"] == newest["rows"]:
             return
         clustered, catalogue = load_stop_tables(spark)
-        poll = (spark.read.schema(schemas.POLLS).parquet(folders.polls)
+        poll = (published.read_landed(spark, folders.polls, schemas.POLLS)
                 .where(F.col("poll_id") == F.lit(newest["poll_id"]))
                 .select("poll_id", "requested_at").limit(1))
         rows = enrich.enrich_arrivals(
             poll_rows_so_far(spark, folders, newest["poll_id"]).join(F.broadcast(poll), "poll_id"),
             clustered, catalogue)
         if published.publish(rows, folders.snapshots, batch_id, max_attempts=max_attempts):
-            (spark.createDataFrame([(batch_id, newest["poll_id"], newest["rows"])], PUBLISH_LOG_SCHEMA)
-             .write.mode("overwrite").parquet(f"{folders.publish_log}/batch={batch_id}"))
+            entry = spark.createDataFrame([(batch_id, newest["poll_id"], newest["rows"])],
+                                          PUBLISH_LOG_SCHEMA)
+            published.land_once(entry, folders.publish_log, batch_id)
 
     return handle
 
