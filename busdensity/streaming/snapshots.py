@@ -24,7 +24,10 @@ from busdensity.operators import enrich
 from busdensity.sources import published
 from busdensity.streaming.sources import read_parquet_stream, trigger_args
 
-ARRIVAL_FIELDS = [f.name for f in schemas.ARRIVALS.fields]
+# Prediction columns the snapshot needs; only these are kept as stream state.
+STATE_FIELDS = ["poll_id", "vehicleId", "naptanId", "timeToStation"]
+_STATE_WITHOUT_POLL = T.StructType([f for f in schemas.ARRIVALS.fields
+                                    if f.name in STATE_FIELDS and f.name != "poll_id"])
 # Poll columns the stream carries; the others are not needed to pick the newest poll.
 _POLL_FIELDS_KEPT = ("poll_id", "requested_at", "status")
 PUBLISH_LOG_SCHEMA = T.StructType([
@@ -35,15 +38,19 @@ PUBLISH_LOG_SCHEMA = T.StructType([
 
 
 def _envelope(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """One stream of tagged rows: polls and predictions share one schema."""
+    """One stream of tagged rows: polls and predictions share one narrow schema.
+
+    Only the prediction columns the snapshot needs are read, so the scan of
+    landed prediction files is pruned to them.
+    """
+    kept = [f for f in schemas.ARRIVALS.fields if f.name in STATE_FIELDS and f.name != "poll_id"]
     poll_rows = polls.select(
         F.lit("poll").alias("kind"), "poll_id", "requested_at", "status",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ARRIVALS.fields
-          if f.name != "poll_id"])
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in kept])
     arrival_rows = arrivals.select(
         F.lit("arrival").alias("kind"), "poll_id",
         F.lit(None).cast("timestamp").alias("requested_at"), F.lit(None).cast("int").alias("status"),
-        *[c for c in ARRIVAL_FIELDS if c != "poll_id"])
+        *[f.name for f in kept])
     return poll_rows.unionByName(arrival_rows)
 
 
@@ -64,8 +71,6 @@ POLL_ROWS_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("rows", T.LongType()),
 ])
-_ARRIVALS_WITHOUT_POLL = T.StructType([f for f in schemas.ARRIVALS.fields if f.name != "poll_id"])
-
 
 def _newest_poll(spark: SparkSession, folders: SnapshotFolders):
     """(poll_id, requested_at, rows) of the newest successful poll with rows read so far."""
@@ -85,12 +90,13 @@ def _last_published(spark: SparkSession, folders: SnapshotFolders, before: int):
 
 
 def _land_batch(batch: DataFrame, batch_id: int, folders: SnapshotFolders) -> None:
-    """Keep this micro-batch's rows: polls, predictions by poll, and rows per poll."""
+    """Keep this micro-batch's rows: polls, the predictions' snapshot columns by poll,
+    and rows per poll."""
     polls = batch.where(F.col("kind") == "poll").select(
         *[F.col(f.name) if f.name in _POLL_FIELDS_KEPT
           else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.POLLS.fields])
     published.land_once(polls, folders.polls, batch_id)
-    arrivals = batch.where(F.col("kind") == "arrival").select(*ARRIVAL_FIELDS)
+    arrivals = batch.where(F.col("kind") == "arrival").select(*STATE_FIELDS)
     published.land_once(arrivals, folders.arrivals, batch_id, partition_by=["poll_id"])
     published.land_once(arrivals.groupBy("poll_id").agg(F.count(F.lit(1)).alias("rows")),
                         folders.poll_rows, batch_id)
@@ -98,7 +104,7 @@ def _land_batch(batch: DataFrame, batch_id: int, folders: SnapshotFolders) -> No
 
 def poll_rows_so_far(spark: SparkSession, folders: SnapshotFolders, poll_id: int) -> DataFrame:
     """Every prediction of one poll landed by the stream so far."""
-    return (published.read_landed(spark, folders.arrivals, _ARRIVALS_WITHOUT_POLL,
+    return (published.read_landed(spark, folders.arrivals, _STATE_WITHOUT_POLL,
                                   subpath=f"poll_id={poll_id}")
             .withColumn("poll_id", F.lit(poll_id).cast("long")))
 

@@ -4,7 +4,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from busdensity.operators import density as dens
 from busdensity.plans import snapshot as batch_jobs
@@ -61,11 +60,8 @@ def test_snapshot_stream_with_restart_equals_batch(spark, landing, scratch):
     # a replayed micro-batch changes nothing
     handler = snapshot_stream.snapshot_batch_handler(
         snapshot_stream.SnapshotFolders(root), stop_tables_loader(landing["src"]))
-    empty = spark.createDataFrame([], "kind string, poll_id long, requested_at timestamp, status int")
-    for c in snapshot_stream.ARRIVAL_FIELDS:
-        if c != "poll_id":
-            empty = empty.withColumn(c, F.lit(None).cast("string"))
-    empty = empty.withColumn("timeToStation", F.lit(None).cast("long"))
+    empty = spark.createDataFrame([], "kind string, poll_id long, requested_at timestamp, status int, "
+                                      "vehicleId string, naptanId string, timeToStation long")
     handler(empty, versions[-1])
     assert published.complete_versions(spark, f"{root}/snapshots") == versions
 
