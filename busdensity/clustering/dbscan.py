@@ -14,13 +14,11 @@ longitude.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busdensity.clustering.points import labels_to_rows, weighted_points
-from busdensity.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
+from busdensity.functions.geo import chord_for_km, haversine_km, unit_vector
 from busdensity.operators.nearest import neighbour_offsets
 from busdensity.operators.ranking import number_rows
 from busdensity.session import checkpoint_root
