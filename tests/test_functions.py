@@ -103,3 +103,16 @@ def test_drop_ambiguous_is_not_deduplication(spark):
             (None, "n", 0.0, 0.0), (None, "m", 0.0, 0.0)]
     df = spark.createDataFrame(rows, schemas.STOPS)
     assert sorted(r["naptanId"] for r in cat.drop_ambiguous_stops(df).collect()) == [" b", "b"]
+
+
+def test_density_ignores_partitioning(spark):
+    rows = [(f"V{i % 37}", i % 11, (i * 53) % 1500) for i in range(600)]
+    snap = _snapshot(spark, rows)
+    want = [tuple(r) for r in dens.bus_density(snap).collect()]
+    for parts in (1, 7, 23):
+        got = [tuple(r) for r in dens.bus_density(snap.repartition(parts)).collect()]
+        assert [g[:2] + g[4:] for g in got] == [w[:2] + w[4:] for w in want]
+        assert all(g[2] == pytest.approx(w[2]) and g[3] == pytest.approx(w[3])
+                   for g, w in zip(got, want))
+    sweep = dens.horizon_sweep(snap)
+    assert sorted(map(tuple, sweep.collect())) == sorted(map(tuple, dens.horizon_sweep(snap.repartition(5)).collect()))
