@@ -100,3 +100,23 @@ def test_kmeans_elbow_k1_is_exact(spark):
     got = km.kmeans_elbow(cat, ks=[1, 2]).orderBy("k").collect()
     assert got[0]["inertia"] == pytest.approx(want, rel=1e-9)
     assert got[1]["inertia"] < got[0]["inertia"]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grid_joins_are_equi_joins(spark):
+    from busdensity.clustering.dbscan import neighbour_pairs
+    from busdensity.clustering.points import weighted_points
+    from busdensity.clustering.ward import _merge_round
+
+    cat = read_stop_catalogue(spark, LandedTables(data_dir("sf0.01")).stop_catalogue)
+    points = weighted_points(cat)
+    clusters = points.select(F.col("pid").alias("cid"), F.col("weight").cast("double").alias("n"),
+                             (F.radians("latitude") * F.col("weight")).alias("sx"),
+                             (F.radians("longitude") * F.col("weight")).alias("sy"))
+    for df in (neighbour_pairs(points, 0.35), _merge_round(clusters, 0.001)):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
