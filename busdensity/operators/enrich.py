@@ -20,6 +20,7 @@ from busdensity.functions.geo import usable_point
 from busdensity.functions.times import wall_clock
 from busdensity.operators.joins import join_dimension
 from busdensity.operators.nearest import attach_nearest
+from busdensity.session import checkpoint_root
 
 # The feed's stand-in for a missing stop id, sent as text.
 PLACEHOLDER_ID = "null"
@@ -114,6 +115,27 @@ def resolve_stops(stop_ids: DataFrame, clustered: DataFrame, catalogue: DataFram
     return stored.unionByName(fallback)
 
 
+def resolve_all_stops(clustered: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Area rows for every stop id the stop tables know, materialised.
+
+    Equal to ``resolve_stops`` for any subset of ids, so it can be computed once
+    per version of the stop tables and reused for every poll.
+    """
+    checkpoint_root(clustered.sparkSession)
+    ids = (clustered.select("naptanId").unionByName(catalogue.select("naptanId"))
+           .where(real_stop_id()).distinct())
+    return resolve_stops(ids, clustered, catalogue).drop("resolved_by").checkpoint()
+
+
+def enrich_with_resolution(arrivals: DataFrame, resolution: DataFrame,
+                           keep_poll: bool = False) -> DataFrame:
+    """Snapshot rows for predictions given an already resolved stop table."""
+    real = arrivals.where(real_stop_id())
+    joined = join_dimension(real, resolution, "naptanId", "inner")
+    columns = (["poll_id"] if keep_poll else []) + SNAPSHOT_COLUMNS
+    return joined.withColumn("pull_time", wall_clock("requested_at")).select(*columns)
+
+
 def enrich_arrivals(arrivals: DataFrame, clustered: DataFrame, catalogue: DataFrame,
                     keep_extra: bool = False, keep_poll: bool = False) -> DataFrame:
     """Snapshot rows for predictions that carry ``requested_at`` of their poll.

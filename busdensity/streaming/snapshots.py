@@ -109,10 +109,36 @@ def poll_rows_so_far(spark: SparkSession, folders: SnapshotFolders, poll_id: int
             .withColumn("poll_id", F.lit(poll_id).cast("long")))
 
 
+def stop_tables_version(spark: SparkSession, *tables: DataFrame) -> tuple:
+    """Identity of the files behind the stop tables: path, size and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for table in tables:
+        for name in sorted(table.inputFiles()):
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            stamp.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(stamp)
+
+
 def snapshot_batch_handler(folders: SnapshotFolders,
                            load_stop_tables: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
                            max_attempts: int = 5):
-    """The ``foreachBatch`` function of the snapshot stream."""
+    """The ``foreachBatch`` function of the snapshot stream.
+
+    The stop tables are read anew for every publishing micro-batch; their stop
+    resolution is recomputed only when the files behind them changed.
+    """
+    resolved: dict[tuple, DataFrame] = {}
+
+    def resolution_for(spark: SparkSession) -> DataFrame:
+        clustered, catalogue = load_stop_tables(spark)
+        version = stop_tables_version(spark, clustered, catalogue)
+        if version not in resolved:
+            resolved.clear()
+            resolved[version] = enrich.resolve_all_stops(clustered, catalogue)
+        return resolved[version]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -127,13 +153,12 @@ def snapshot_batch_handler(folders: SnapshotFolders,
         last = _last_published(spark, folders, before=batch_id)
         if last is not None and last["poll_id"] == newest["poll_id"] and last["rows"] == newest["rows"]:
             return
-        clustered, catalogue = load_stop_tables(spark)
         poll = (published.read_landed(spark, folders.polls, schemas.POLLS)
                 .where(F.col("poll_id") == F.lit(newest["poll_id"]))
                 .select("poll_id", "requested_at").limit(1))
-        rows = enrich.enrich_arrivals(
+        rows = enrich.enrich_with_resolution(
             poll_rows_so_far(spark, folders, newest["poll_id"]).join(F.broadcast(poll), "poll_id"),
-            clustered, catalogue)
+            resolution_for(spark))
         if published.publish(rows, folders.snapshots, batch_id, max_attempts=max_attempts):
             entry = spark.createDataFrame([(batch_id, newest["poll_id"], newest["rows"])],
                                           PUBLISH_LOG_SCHEMA)

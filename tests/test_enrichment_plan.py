@@ -62,3 +62,12 @@ def test_history_scans_the_feed_once(spark):
 def test_density_scaling_needs_no_second_aggregation(spark):
     plan = jobs.bus_density(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "Subquery" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_whole_catalogue_resolution_gives_the_same_snapshot(spark, scale):
+    polls, arrivals, clustered, catalogue = jobs._inputs(spark, data_dir(scale))
+    rows = enrich.latest_poll_arrivals(polls, arrivals)
+    whole = enrich.enrich_with_resolution(rows, enrich.resolve_all_stops(clustered, catalogue))
+    want = sorted(map(tuple, enrich.enrich_arrivals(rows, clustered, catalogue).collect()), key=repr)
+    assert sorted(map(tuple, whole.collect()), key=repr) == want

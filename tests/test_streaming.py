@@ -110,3 +110,14 @@ def test_message_log_with_restart_equals_batch(spark, scratch):
     q.awaitTermination()
     want = message_stream.log_lines(read_messages(spark, LandedTables(src).messages))
     assert _bag(spark.read.parquet(sink)) == _bag(want)
+
+
+def test_stop_table_version_follows_the_files(spark, scratch):
+    folder = f"{scratch}/stops"
+    frame = pd.read_parquet(os.path.join(data_dir("sf0.001"), "stop_catalogue.parquet"))
+    os.makedirs(folder)
+    frame.to_parquet(f"{folder}/part-0.parquet")
+    first = snapshot_stream.stop_tables_version(spark, spark.read.parquet(folder))
+    assert snapshot_stream.stop_tables_version(spark, spark.read.parquet(folder)) == first
+    frame.head(3).to_parquet(f"{folder}/part-1.parquet")
+    assert snapshot_stream.stop_tables_version(spark, spark.read.parquet(folder)) != first
