@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # scan splits and post-shuffle partitions of about 128 MB fit any executor
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -31,6 +34,20 @@ def build_session(master: str | None = None, app_name: str = "busdensity",
     return builder.getOrCreate()
 
 
+def cluster_conf(total_cores: int, shuffle_bytes: int) -> dict[str, str]:
+    """Shuffle settings for a cluster: ~200 MB per partition, at least 3 per core.
+
+    ``shuffle_bytes`` is the largest shuffle a job writes, not the input size:
+    scans read only the needed columns and aggregations combine map-side, so
+    shuffles are a fraction of the input.  Adaptive execution coalesces the
+    partitions a small stage does not need, so erring high costs little while
+    erring low spills.
+    """
+    partitions = max(3 * total_cores, -(-shuffle_bytes // (200 * 1024 * 1024)))
+    return {"spark.sql.shuffle.partitions": str(partitions),
+            "spark.default.parallelism": str(partitions)}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
