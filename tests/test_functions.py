@@ -116,3 +116,9 @@ def test_density_ignores_partitioning(spark):
                    for g, w in zip(got, want))
     sweep = dens.horizon_sweep(snap)
     assert sorted(map(tuple, sweep.collect())) == sorted(map(tuple, dens.horizon_sweep(snap.repartition(5)).collect()))
+
+
+def test_cluster_sizing():
+    from busdensity.session import cluster_conf
+    assert cluster_conf(8, 45 * 2**20)["spark.sql.shuffle.partitions"] == "24"
+    assert cluster_conf(8000, 5 * 2**40)["spark.sql.shuffle.partitions"] == str(-(-5 * 2**40 // (200 * 2**20)))
