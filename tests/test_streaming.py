@@ -121,3 +121,31 @@ def test_stop_table_version_follows_the_files(spark, scratch):
     assert snapshot_stream.stop_tables_version(spark, spark.read.parquet(folder)) == first
     frame.head(3).to_parquet(f"{folder}/part-1.parquet")
     assert snapshot_stream.stop_tables_version(spark, spark.read.parquet(folder)) != first
+
+
+def test_discovery_stream_over_several_batches(spark, landing, scratch):
+    from busdensity.plans import catalogue as catalogue_jobs
+    from busdensity.sources.tables import read_stop_responses
+    from busdensity.streaming import discovery as discovery_stream
+
+    src = landing["src"]
+    folder = f"{scratch}/landing"
+    arrivals = landing["arrivals"]
+    write_parts(folder, "arrivals", arrivals, 3, start=0)
+    t = LandedTables(src)
+    q = discovery_stream.start_discovery_stream(
+        spark, f"{folder}/arrivals", t.stop_catalogue,
+        lambda s: read_stop_responses(s, t.stop_responses), f"{scratch}/discovery",
+        trigger=None, max_files_per_trigger=1)
+    q.awaitTermination()
+    log = discovery_stream.read_run_log(spark, f"{scratch}/discovery").collect()
+    assert len({r["batch_id"] for r in log}) == 3
+    stored = [r["naptanId"] for r in log if r["stored"]]
+    assert len(stored) == len(set(stored))
+    batch = catalogue_jobs.discover_stops(spark, src)
+    assert set(stored) == {r["naptanId"] for r in batch.where("stored").collect()}
+    # ids that failed in the first batch are queued again by later batches that see them
+    failed_first = {r["naptanId"] for r in log if r["batch_id"] == 0 and not r["stored"]}
+    later = {r["naptanId"] for r in log if r["batch_id"] > 0}
+    unknown_later = set(arrivals.iloc[len(arrivals) // 3:].naptanId.dropna())
+    assert failed_first & unknown_later <= later
