@@ -120,3 +120,23 @@ def test_grid_joins_are_equi_joins(spark):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_cluster_stops_builder_matches_each_method(spark):
+    from busdensity.clustering.build import CLUSTERED_COLUMNS, cluster_stops
+
+    cat = read_stop_catalogue(spark, LandedTables(data_dir("sf0.001")).stop_catalogue)
+    key = ["naptanId", "latitude", "longitude"]
+    direct = {
+        "ward": wd.ward(cat).select(*key, F.col("clusterAgglomerative").alias("want")),
+        "dbscan": dbscan(cat).select(*key, F.col("cluster").alias("want")),
+    }
+    for method, want in direct.items():
+        got = cluster_stops(cat, method)
+        assert got.columns == CLUSTERED_COLUMNS
+        pairs = {tuple(r[:3]): r[3] for r in got.select(*key, "clusterAgglomerative").collect()}
+        assert pairs == {tuple(r[:3]): r[3] for r in want.collect()}
+    km_rows = cluster_stops(cat, "kmeans", k=5).where(F.col("clusterAgglomerative").isNotNull())
+    assert km_rows.select("clusterAgglomerative").distinct().count() == 5
+    with pytest.raises(ValueError):
+        cluster_stops(cat, "spectral")
