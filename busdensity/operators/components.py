@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from busdensity.session import new_run_folder
+from busdensity.session import freeing_shuffles, new_run_folder
 
 
 def rewritten(df: DataFrame, folder: str, *measures) -> tuple[DataFrame, dict]:
@@ -24,7 +24,8 @@ def rewritten(df: DataFrame, folder: str, *measures) -> tuple[DataFrame, dict]:
     grows out of bounds in a loop.
     """
     seen = Observation()
-    df.observe(seen, *measures).write.parquet(folder)
+    with freeing_shuffles(df.sparkSession):
+        df.observe(seen, *measures).write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder), seen.get
 
 
