@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from busdensity.llm.tables import attach, by_batch, identified, repeated, saved
+from busdensity.llm.tables import by_batch, identified, repeated, saved, with_fields
 from busdensity.llm.words import grams, text_runs, utf8, words
 
 #: Perfect difference covers: period and positions.
@@ -74,7 +74,7 @@ def windows(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc", "text", "places").mapInArrow(*by_batch(step, "window long, doc long, start int"))
 
 
-def without_windows(docs: DataFrame, length: int) -> DataFrame:
+def without_windows(docs: DataFrame, length: int, *keep: str) -> DataFrame:
     """Cut the words covered by the windows in ``starts``: doc, n_words, n_removed, text."""
     def step(batch: pa.RecordBatch):
         data, offsets = utf8(batch.column("text"))
@@ -83,7 +83,7 @@ def without_windows(docs: DataFrame, length: int) -> DataFrame:
             _, begins, _, first = words(data, offsets[a:b + 1])
             removed, texts = np.zeros(b - a, np.int64), column.slice(a, b - a)
             cut = {}
-            for k in np.flatnonzero(np.asarray(starts.slice(a, b - a).is_valid())):
+            for k in np.flatnonzero(starts.slice(a, b - a).is_valid().to_numpy(zero_copy_only=False)):
                 edges = np.zeros(first[k + 1] - first[k] + 1, np.int32)
                 at = starts[a + k].values.to_numpy()
                 np.add.at(edges, at, 1)
@@ -91,18 +91,19 @@ def without_windows(docs: DataFrame, length: int) -> DataFrame:
                 gone = np.cumsum(edges)[:-1] > 0
                 low, high = offsets[a + k], offsets[a + k + 1]
                 spans = np.diff(np.concatenate([begins[first[k]:first[k + 1]], [high]]))
-                keep = np.concatenate([np.ones(begins[first[k]] - low, bool), np.repeat(~gone, spans)])
-                removed[k], cut[k] = gone.sum(), data[low:high][keep].tobytes().decode()
+                stays = np.concatenate([np.ones(begins[first[k]] - low, bool), np.repeat(~gone, spans)])
+                removed[k], cut[k] = gone.sum(), data[low:high][stays].tobytes().decode()
             if cut:
                 texts = pa.array([cut.get(k, x) for k, x in enumerate(texts.to_pylist())], pa.string())
             yield {"doc_id": batch.column("doc_id").slice(a, b - a), "doc": batch.column("doc").slice(a, b - a),
-                   "n_words": np.diff(first), "n_removed": removed, "text": texts.cast(pa.string())}
+                   "n_words": np.diff(first), "n_removed": removed, "text": texts.cast(pa.string())} | {
+                       c: batch.column(c).slice(a, b - a) for c in keep}
 
     schema = "doc long, doc_id long, n_words long, n_removed long, text string"
-    return docs.select("doc", "doc_id", "text", "starts").mapInArrow(*by_batch(step, schema))
+    return docs.select("doc", "doc_id", "text", "starts", *keep).mapInArrow(*by_batch(step, with_fields(schema, docs, keep)))
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, *keep: str) -> DataFrame:
     """Remove every word inside a window of ``length`` words that also starts earlier.
 
     Earlier means in a document of smaller doc_id, or further ahead in the same
@@ -113,13 +114,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Null texts stay null and have no words; texts shorter than a window are
     returned unchanged.  Rows with a repeated or null doc_id count as separate
     documents, ordered by id, then text, nulls last: of two identical rows the
-    second is emptied if it is long enough.  Other columns are ignored.
+    second is emptied if it is long enough.  The columns ``keep`` are passed on,
+    others are ignored.
     """
-    docs = identified(docs)
+    docs = identified(docs, *keep)
     places = repeated(anchors(docs, length), "anchor").groupBy("doc").agg(F.collect_list("place").alias("places"))
-    around = windows(attach(docs, saved(places, "anchors"), "doc"), length)
+    around = windows(docs.join(saved(places, "anchors"), "doc"), length)
     first = F.min(F.struct("doc", "start")).over(Window.partitionBy("window"))
     starts = (around.withColumn("first", first).where(F.struct("doc", "start") != F.col("first"))
               .groupBy("doc").agg(F.collect_list("start").alias("starts")))
-    return without_windows(attach(docs, saved(starts, "repeats"), "doc", "left"), length).drop("doc")
+    return without_windows(docs.join(saved(starts, "repeats"), "doc", "left"), length, *keep).drop("doc")
 

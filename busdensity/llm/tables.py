@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from busdensity.operators.ranking import number_rows
-from busdensity.session import checkpoint_root, new_run_folder
+from busdensity.session import checkpoint_root, freeing_shuffles, new_run_folder
 
 #: Largest table, in bytes of its values, that a join ships to every task.
 MAX_BROADCAST_BYTES = 48 << 20
@@ -20,7 +23,8 @@ MAX_BROADCAST_BYTES = 48 << 20
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared folder and read back."""
     folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -41,19 +45,19 @@ def attach(rows: DataFrame, marks: DataFrame, on: str, how: str = "inner") -> Da
     return rows.join(F.broadcast(marks) if size <= MAX_BROADCAST_BYTES else marks, on, how)
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """(doc, doc_id, text): ``doc`` is unique and orders rows as ``doc_id`` does.
+def identified(docs: DataFrame, *keep: str) -> DataFrame:
+    """(doc, doc_id, text) and the columns ``keep``: ``doc`` is unique and orders rows as ``doc_id`` does.
 
     Where ids are unique and filled, which is checked, ``doc`` is ``doc_id``.
     Otherwise rows are numbered by id, then text, nulls last, so a repeated
     row is a later document.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep)
     if not docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").limit(1).count():
-        return docs.select(F.col("doc_id").alias("doc"), "doc_id", "text")
+        return docs.select(F.col("doc_id").alias("doc"), "doc_id", "text", *keep)
     checkpoint_root(docs.sparkSession)
     order = [F.col("doc_id").asc_nulls_last(), F.col("text").asc_nulls_last()]
-    return saved(number_rows(docs, order, "doc"), "identified").select("doc", "doc_id", "text")
+    return saved(number_rows(docs, order, "doc"), "identified").select("doc", "doc_id", "text", *keep)
 
 
 def repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -62,30 +66,35 @@ def repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_times", times).where("_times > 1").drop("_times")
 
 
+def pieces(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The batches of a partition sorted by ``key``, cut where it changes."""
+    for batch in batches:
+        if batch.num_rows:
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            for a, b in itertools.pairwise(cuts):
+                yield batch.slice(a, b - a)
+
+
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Consecutive rows of equal ``key`` from a partition sorted by it, a table each."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            if held and keys[a] != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = keys[a]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def by_batch(step: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> tuple[Callable, str]:
+    for _, parts in itertools.groupby(pieces(batches, key), lambda rows: rows.column(key)[0].as_py()):
+        yield pa.Table.from_batches(list(parts))
+
+
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    """The Arrow form of a schema; DDL needs a session, so tasks get it made."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def with_fields(schema: str, docs: DataFrame, keep: tuple[str, ...]) -> StructType:
+    """A schema in DDL, followed by the columns ``keep`` of ``docs``."""
+    return StructType([*StructType.fromDDL(schema), *docs.select(*keep).schema])
+
+
+def by_batch(step: Callable[[pa.RecordBatch], Iterator[dict]], schema: str | StructType) -> tuple[Callable, str | StructType]:
     """Arguments of ``mapInArrow`` for a step that turns a batch into column dictionaries."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
