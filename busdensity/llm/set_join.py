@@ -9,6 +9,9 @@ are candidates.  A segment may instead be filed with every subset that leaves
 out one shingle: that finds sets that differ in one place there, so it counts
 for two segments.  Which of the two is cheaper follows from the band's size and
 the number of sets, through the number of entries and of chance meetings.
+Segments without any shingle would bring unrelated sets together.  So there are
+a few segments more than needed, and a set with no more empty ones than that
+leaves them out: a similar set still agrees with it in one that holds something.
 
 Candidates are gathered into groups, and inside a group shingles are compared
 exactly.  Groups too large for a task are cut into tiles that are compared
@@ -32,7 +35,7 @@ from busdensity.operators.components import connected_components
 #: Shingles of one tile: 8 bytes each, and a few times that while comparing.
 TILE = 3_000_000
 #: Chance that unrelated sets agree on what one shingle's place in a segment holds.
-CHANCE = 0.2
+CHANCE = 0.02
 
 
 def size_bands(largest: int, num: int, den: int) -> np.ndarray:
@@ -43,6 +46,15 @@ def size_bands(largest: int, num: int, den: int) -> np.ndarray:
     return np.array(starts)
 
 
+def spare_segments(size: int, needed: int) -> int:
+    """How many segments to add so that hardly any set of ``size`` has more empty ones; 0 if that would take too many."""
+    for spare in range(needed // 2 + 1):
+        empty = (needed + spare) * np.exp(-size / (needed + spare))
+        if spare >= empty + 3 * np.sqrt(empty):
+            return spare
+    return 0
+
+
 def allocation(size: int, most: int, num: int, den: int, sets: int) -> tuple[int, int]:
     """(exact segments, segments with one-deletion subsets) for a band of sets up to ``most`` shingles.
 
@@ -71,10 +83,12 @@ class Segments:
         if band not in self.schemes:
             low, most = int(self.bands[band]), int(self.bands[band + 1]) - 1
             exact, deleted = allocation(low, most, self.num, self.den, self.sets)
+            spare = 0 if deleted else spare_segments(low, exact)
+            exact += spare
             n = exact + deleted
             edges = np.array([(k << 64) // n for k in range(1, n)], np.uint64)
             salts = mix(np.arange(n, dtype=np.uint64) + np.uint64((band + 1) * BASE % (1 << 64)))
-            self.schemes[band] = edges, salts, exact
+            self.schemes[band] = edges, salts, exact, spare
         return self.schemes[band]
 
     def entries(self, values: np.ndarray) -> np.ndarray:
@@ -84,10 +98,12 @@ class Segments:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
         found = []
         for b in (band, band + 1):
-            edges, salts, exact = self.scheme(b)
+            edges, salts, exact, spare = self.scheme(b)
             cuts = np.concatenate([[0], np.searchsorted(values, edges), [len(values)]])
             totals = sums[cuts[1:]] - sums[cuts[:-1]]
-            found.append(mix(totals ^ salts))
+            empty = cuts[1:] == cuts[:-1]
+            filed = mix(totals ^ salts)
+            found.append(filed[~empty] if exact == len(salts) and empty.sum() <= spare else filed)
             if exact < len(salts):
                 inside = np.repeat(np.arange(exact, len(salts)), np.diff(cuts)[exact:])
                 found.append(mix((totals[inside] - mixed[cuts[exact]:]) ^ salts[inside]))
