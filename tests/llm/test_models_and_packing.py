@@ -40,14 +40,23 @@ def test_packing_round_trip(spark, documents, texts, vocabulary):
         assert sequence.length.sum() <= 64
 
 
+def least_sequences(demand, room):
+    """No packing uses fewer: pieces over half a sequence never share one, and small ones only fill what these leave."""
+    size, bounds = np.arange(1, room + 1), []
+    for small in range(room // 2 + 1):
+        alone, large = size > room - small, (size > room / 2) & (size <= room - small)
+        rest = (size >= small) & (size <= room / 2)
+        left = room * demand[large].sum() - (demand * size)[large].sum()
+        bounds.append(demand[alone | large].sum() + max(0, (demand * size)[rest].sum() - left) / room)
+    return max(bounds)
+
+
 def test_patterns_use_few_sequences():
     demand = np.random.default_rng(3).integers(0, 500, 64)
     used = packing.patterns_for(demand, 64)
     held = sum(times * pattern for times, pattern in used)
     assert (held >= demand).all()
-    # no packing can do with less than all tokens need, or with less than one sequence for each piece over half its length
-    least = max((demand * np.arange(1, 65)).sum() / 64, demand[32:].sum())
-    assert sum(times for times, _ in used) <= 1.01 * least + 1
+    assert sum(times for times, _ in used) <= 1.01 * least_sequences(demand, 64) + 1
 
 
 def test_vectors_link_as_brute_force(spark):
