@@ -5,8 +5,7 @@ bucketed into cubes whose side is the chord of the radius, so every neighbour
 lies in one of the 27 cubes around a point.  Core points (at least
 ``min_samples`` catalogue rows within ``eps_km``, the point itself included)
 are linked into clusters by connected components over core-to-core
-neighbours, computed with min-label propagation plus pointer jumping and
-checkpointed every round.  A border point takes the least label among the
+neighbours, in rounds that grow with the logarithm of a cluster's length.  A border point takes the least label among the
 clusters of its core neighbours; everything else is noise (-1).  Clusters are
 numbered from 0 in order of their lowest core naptanId, then latitude, then
 longitude.
@@ -19,13 +18,13 @@ from pyspark.sql import functions as F
 
 from busdensity.clustering.points import labels_to_rows, weighted_points
 from busdensity.functions.geo import chord_for_km, haversine_km, unit_vector
+from busdensity.operators.components import connected_components
 from busdensity.operators.nearest import neighbour_offsets
 from busdensity.operators.ranking import number_rows
 from busdensity.session import checkpoint_root
 
 DEFAULT_EPS_KM = 0.35
 DEFAULT_MIN_SAMPLES = 4
-MAX_ROUNDS = 200
 
 
 def neighbour_pairs(points: DataFrame, eps_km: float) -> DataFrame:
@@ -48,32 +47,6 @@ def neighbour_pairs(points: DataFrame, eps_km: float) -> DataFrame:
     return pairs.where(near).select("pid", "other")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least node id of each node's component: (pid, root).
-
-    ``nodes`` has ``pid``; ``edges`` has ``pid``/``other`` in both directions.
-    Each round takes the least label among a node and its neighbours, then
-    jumps every label to its owner's label; it stops when nothing changes.
-    """
-    labels = nodes.select("pid", F.col("pid").alias("root")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        via_edges = (edges.join(labels.withColumnRenamed("pid", "other"), "other")
-                     .groupBy("pid").agg(F.min("root").alias("cand")))
-        hooked = (labels.join(via_edges, "pid", "left")
-                  .select("pid", F.least("root", F.coalesce("cand", "root")).alias("root")))
-        owners = hooked.select(F.col("pid").alias("root"), F.col("root").alias("jump"))
-        jumped = (hooked.join(owners, "root", "left")
-                  .select("pid", F.least("root", F.coalesce("jump", "root")).alias("root"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("root", "old"), "pid")
-                   .where(F.col("root") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def dbscan_points(points: DataFrame, eps_km: float = DEFAULT_EPS_KM,
                   min_samples: int = DEFAULT_MIN_SAMPLES) -> DataFrame:
     """Cluster and role of each weighted point: latitude, longitude, cluster, role."""
@@ -88,7 +61,8 @@ def dbscan_points(points: DataFrame, eps_km: float = DEFAULT_EPS_KM,
     core_ids = core.withColumnRenamed("pid", "other")
     core_edges = (pairs.join(core, "pid", "left_semi").join(core_ids, "other", "left_semi")
                   .where(F.col("pid") != F.col("other")))
-    roots = connected_components(core, core_edges)
+    linked = connected_components(core_edges.select("pid", "other")).withColumnRenamed("node", "pid")
+    roots = core.join(linked, "pid", "left").select("pid", F.coalesce("root", "pid").alias("root")).checkpoint()
     # number clusters by their root: roots are least pids, and pids follow
     # (lowest naptanId, latitude, longitude), so root order is cluster order
     numbered = number_rows(roots.select("root").distinct(), [F.col("root").asc()], "cluster")

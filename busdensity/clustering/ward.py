@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from busdensity.clustering.points import labels_to_rows, weighted_points
+from busdensity.operators.components import rewritten
 from busdensity.operators.ranking import number_rows
-from busdensity.session import checkpoint_root
+from busdensity.session import checkpoint_root, new_run_folder
 
 DEFAULT_THRESHOLD = 0.001
 # The first merge bound is the threshold divided by 2 ** STAGES.  Starting
@@ -33,9 +34,6 @@ DEFAULT_THRESHOLD = 0.001
 # catalogues much denser than a city's stops, a few stages keep the grid cells
 # of the first rounds small.
 STAGES = 0
-MAX_ROUNDS_PER_STAGE = 200
-# Rounds between checkpoints of the point -> cluster map.
-MEMBER_CHECKPOINT_EVERY = 6
 
 _OFFSETS_2D = list(product((-1, 0, 1), repeat=2))
 
@@ -79,6 +77,10 @@ def ward_points(points: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     rad = points.select("pid", "latitude", "longitude", "weight",
                         F.radians("latitude").alias("rx"), F.radians("longitude").alias("ry"))
     # cluster ids are the least member pid; pids follow the label order
+    # every round's tables are written and read back, which keeps the size
+    # estimates that the joins are planned from true over any number of rounds
+    folder = new_run_folder(points.sparkSession, "ward")
+    count = F.count(F.lit(1)).alias("rows")
     members = rad.select("pid", F.col("pid").alias("cid")).checkpoint()
     clusters = rad.select(F.col("pid").alias("cid"), F.col("weight").cast("double").alias("n"),
                           (F.col("rx") * F.col("weight")).alias("sx"),
@@ -86,23 +88,20 @@ def ward_points(points: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     bounds = [threshold / (2 ** k) for k in range(stages, -1, -1)]
     rounds = 0
     for bound in bounds:
-        for _ in range(MAX_ROUNDS_PER_STAGE):
-            merges = _merge_round(clusters, bound).checkpoint()
-            if merges.isEmpty():
-                break
+        while True:
             rounds += 1
+            merges, seen = rewritten(_merge_round(clusters, bound), f"{folder}/merges-{rounds}", count)
+            if not seen["rows"]:
+                break
             remap = merges.select(F.col("gone").alias("cid"), F.col("keep").alias("new_cid"))
-            members = (members.join(remap, "cid", "left")
-                       .select("pid", F.coalesce("new_cid", "cid").alias("cid")))
-            if rounds % MEMBER_CHECKPOINT_EVERY == 0:
-                members = members.checkpoint()
-            clusters = (clusters.join(remap, "cid", "left")
-                        .select(F.coalesce("new_cid", "cid").alias("cid"), "n", "sx", "sy")
-                        .groupBy("cid").agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"),
-                                            F.sum("sy").alias("sy"))
-                        .checkpoint())
-        else:
-            raise RuntimeError(f"Ward merging did not settle at bound {bound}")
+            members, _ = rewritten(
+                members.join(remap, "cid", "left").select("pid", F.coalesce("new_cid", "cid").alias("cid")),
+                f"{folder}/members-{rounds}", count)
+            clusters, _ = rewritten(
+                clusters.join(remap, "cid", "left")
+                .select(F.coalesce("new_cid", "cid").alias("cid"), "n", "sx", "sy")
+                .groupBy("cid").agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy")),
+                f"{folder}/clusters-{rounds}", count)
     numbered = number_rows(clusters.select("cid"), [F.col("cid").asc()], "clusterAgglomerative")
     return (members.join(numbered, "cid").join(rad, "pid")
             .select("latitude", "longitude", "clusterAgglomerative"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from busdensity.session import checkpoint_root
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
@@ -16,6 +18,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     order should be unique for positions to be deterministic.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint()

@@ -33,6 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream will read before anything is written to it."""
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def complete_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int, str]:
     """Complete folders ``<prefix><number>[-<token>]`` under ``parent``, by number.
 

@@ -46,6 +46,7 @@ def start_density_stream(spark: SparkSession, snapshot_stream_root: str, density
                          minutes: float = dens.DEFAULT_HORIZON_MINUTES) -> StreamingQuery:
     """Refresh the density output whenever the snapshot stream publishes a version."""
     folders = SnapshotFolders(snapshot_stream_root)
+    published.make_folder(spark, folders.publish_log)
     log = spark.readStream.schema(PUBLISH_LOG_SCHEMA).parquet(folders.publish_log)
     return (log.writeStream
             .foreachBatch(density_batch_handler(folders.snapshots, density_root, minutes))
