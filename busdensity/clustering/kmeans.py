@@ -25,7 +25,8 @@ from busdensity.functions.geo import usable_point
 
 DEFAULT_K = 150
 DEFAULT_SEED = 42
-MAX_ITER = 500
+# Iterations of a first fit; one that has not settled by then is fitted again with twice as many.
+FIRST_ITERATIONS = 500
 # Independent starts per k, and k-means|| initialisation rounds per start.
 RESTARTS = 8
 INIT_STEPS = 5
@@ -42,8 +43,13 @@ def _fit_models(data: DataFrame, ks: list[int], seed: int, restarts: int) -> dic
     """Best MLlib model (least training cost, then lowest seed) for every k."""
     def fit(task):
         k, s = task
-        model = KMeans(k=k, seed=s, maxIter=MAX_ITER, tol=0.0, initSteps=INIT_STEPS,
-                       weightCol="weight", featuresCol="features", predictionCol="label").fit(data)
+        iterations = FIRST_ITERATIONS
+        while True:
+            model = KMeans(k=k, seed=s, maxIter=iterations, tol=0.0, initSteps=INIT_STEPS,
+                           weightCol="weight", featuresCol="features", predictionCol="label").fit(data)
+            if model.summary.numIter < iterations:
+                break
+            iterations *= 2
         return k, s, model.summary.trainingCost, model
 
     tasks = [(k, seed + r) for k in ks for r in range(restarts)]
@@ -64,18 +70,9 @@ def _fit(points: DataFrame, k: int, seed: int, restarts: int = RESTARTS) -> Data
     data = _features(points).cache()
     model = _fit_models(data, [k], seed, restarts)[k]
     labelled = model.transform(data).select("latitude", "longitude", F.col("label").cast("int"))
-    return labelled.checkpoint()
-
-
-def inertia(labelled: DataFrame, points: DataFrame) -> float:
-    """Sum over catalogue rows of squared distance to the mean of their label."""
-    rows = labelled.join(points.select("latitude", "longitude", "weight"), ["latitude", "longitude"])
-    centres = rows.groupBy("label").agg(
-        (F.sum(F.col("latitude") * F.col("weight")) / F.sum("weight")).alias("mx"),
-        (F.sum(F.col("longitude") * F.col("weight")) / F.sum("weight")).alias("my"))
-    sq = (F.pow(F.col("latitude") - F.col("mx"), 2) + F.pow(F.col("longitude") - F.col("my"), 2))
-    total = rows.join(centres, "label").agg(F.sum(sq * F.col("weight")).alias("s")).first()["s"]
-    return float(total or 0.0)
+    labelled = labelled.checkpoint()
+    data.unpersist()
+    return labelled
 
 
 def kmeans(stops: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -97,7 +94,8 @@ def kmeans_elbow(stops: DataFrame, ks=range(1, 21), seed: int = DEFAULT_SEED,
     points = weighted_points(stops)
     distinct = points.count()
     fitted = [k for k in ks if 1 < k < distinct]
-    models = _fit_models(_features(points).cache(), fitted, seed, restarts) if fitted else {}
+    data = _features(points).cache()
+    models = _fit_models(data, fitted, seed, restarts) if fitted else {}
     rows = []
     for k in ks:
         if k == 1:
@@ -110,4 +108,5 @@ def kmeans_elbow(stops: DataFrame, ks=range(1, 21), seed: int = DEFAULT_SEED,
         else:
             value = 0.0
         rows.append((int(k), value))
+    data.unpersist()
     return spark.createDataFrame(rows, "k INT, inertia DOUBLE")

@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 from busdensity.functions.colors import name_color
 from busdensity.functions.geo import usable_point
 from busdensity.operators.enrich import real_stop_id
-from busdensity.operators.joins import MAX_BROADCAST_ROWS
-
-
-def join_dimension_ids(ids: DataFrame) -> DataFrame:
-    """Broadcast a set of ids when it is proven small."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 STOP_COLUMNS = ["naptanId", "commonName", "latitude", "longitude"]
 
@@ -34,15 +28,10 @@ def drop_ambiguous_stops(catalogue: DataFrame) -> DataFrame:
     This is not de-duplication: identical copies go too.  Null ids count as one
     shared value.
     """
-    # Counted with a grouped (map-side combined) aggregate rather than a window,
-    # so a heavily repeated id never lands whole in one task.
-    once = (catalogue.groupBy("naptanId").agg(F.count(F.lit(1)).alias("_copies"))
-            .where(F.col("_copies") == 1).select("naptanId"))
-    keep = catalogue.join(join_dimension_ids(once), "naptanId", "left_semi")
-    single_null = once.where(F.col("naptanId").isNull()).limit(1).count() > 0
-    if single_null:
-        keep = keep.unionByName(catalogue.where(F.col("naptanId").isNull()))
-    return keep.select(*STOP_COLUMNS)
+    once = (catalogue.groupBy("naptanId")
+            .agg(F.count(F.lit(1)).alias("copies"), F.first(F.struct(*STOP_COLUMNS)).alias("stop"))
+            .where("copies = 1"))
+    return once.select("stop.*")
 
 
 def stops_centre(catalogue: DataFrame) -> DataFrame:

@@ -32,10 +32,11 @@ def within_horizon(minutes: float) -> F.Column:
 
 def area_counts(snapshot: DataFrame, minutes: float = DEFAULT_HORIZON_MINUTES,
                 group: list[str] | None = None, approximate: bool = False,
-                rsd: float = 0.01) -> DataFrame:
+                rsd: float = 0.01, present_only: bool = True) -> DataFrame:
     """Per area (and ``group`` keys): buses in the horizon, centre and a presence flag.
 
-    Areas with no prediction inside the horizon are removed.  With
+    Areas with no prediction inside the horizon are removed, or kept and told
+    apart by the column ``present`` without ``present_only``.  With
     ``approximate`` the distinct count is a HyperLogLog++ estimate with
     relative standard deviation ``rsd``, capped by the area's in-horizon rows.
     """
@@ -48,15 +49,14 @@ def area_counts(snapshot: DataFrame, minutes: float = DEFAULT_HORIZON_MINUTES,
         count = F.least(estimate, rows_inside)
     else:
         count = F.count_distinct(bus)
-    return (snapshot
-            .where(F.col("clusterAgglomerative").isNotNull())
-            .groupBy(*keys)
-            .agg(count.alias("buses_approaching"),
-                 F.avg("latitude").alias("latitude"),
-                 F.avg("longitude").alias("longitude"),
-                 F.bool_or(inside).alias("_present"))
-            .where(F.col("_present"))
-            .drop("_present"))
+    counts = (snapshot
+              .where(F.col("clusterAgglomerative").isNotNull())
+              .groupBy(*keys)
+              .agg(count.alias("buses_approaching"),
+                   F.avg("latitude").alias("latitude"),
+                   F.avg("longitude").alias("longitude"),
+                   F.bool_or(inside).alias("present")))
+    return counts.where("present").drop("present") if present_only else counts
 
 
 def scale_density(counts: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -104,25 +104,45 @@ def density_per_group(snapshots: DataFrame, group: list[str],
     return scale_density(counts, group=group).select(*group, *DENSITY_COLUMNS)
 
 
+def area_hour_profile(snapshots: DataFrame, minutes: float = DEFAULT_HORIZON_MINUTES) -> DataFrame:
+    """Usual buses per area and London hour over many polls' snapshots.
+
+    ``polls`` counts the hour's polls whatever their areas, and a poll without
+    the area counts as no bus in ``mean_buses``.
+    """
+    checkpoint_root(snapshots.sparkSession)
+    # one row per poll and area, so the snapshots are read once for both counts
+    counts = (area_counts(snapshots, minutes, ["poll_id", "pull_time"], present_only=False)
+              .select("poll_id", F.hour("pull_time").alias("hour"), "clusterAgglomerative",
+                      "buses_approaching", "present").checkpoint())
+    polls = counts.groupBy("hour").agg(F.count_distinct("poll_id").alias("polls"))
+    areas = counts.where("present").groupBy("clusterAgglomerative", "hour").agg(
+        F.sum("buses_approaching").alias("buses"), F.max("buses_approaching").alias("max_buses"))
+    # at most 24 rows, one per hour
+    return areas.join(F.broadcast(polls), "hour").select(
+        "clusterAgglomerative", "hour", "polls", (F.col("buses") / F.col("polls")).alias("mean_buses"), "max_buses")
+
+
 def horizon_sweep(snapshot: DataFrame, horizons: range = range(1, 21)) -> DataFrame:
     """Density for several horizons in one pass over the snapshot.
 
-    Each prediction is counted in every horizon it falls inside: the smallest
-    horizon it meets is computed once, then the rows are expanded only over the
-    horizons at or above it, and areas, counts and scaling are per horizon.
+    A bus counts in every horizon from its first arrival on: the smallest
+    horizon at which a bus reaches an area is found first, then each such pair is
+    expanded over the horizons from there on.
     """
     hs = sorted(horizons)
     first_h = F.greatest(F.ceil(F.col("timeToStation") / F.lit(60.0)), F.lit(hs[0])).cast("int")
     tagged = (snapshot
               .where(F.col("clusterAgglomerative").isNotNull() & F.col("timeToStation").isNotNull())
               .select("clusterAgglomerative", "vehicleId", first_h.alias("_first"))
-              .where(F.col("_first") <= F.lit(hs[-1])))
+              .where(F.col("_first") <= F.lit(hs[-1]))
+              .groupBy("clusterAgglomerative", "vehicleId").agg(F.min("_first").alias("_first")))
     expanded = tagged.select(
         "clusterAgglomerative", "vehicleId",
         F.explode(F.filter(F.array(*[F.lit(h) for h in hs]), lambda h: h >= F.col("_first")))
         .alias("horizon_minutes"))
     counts = (expanded.groupBy("horizon_minutes", "clusterAgglomerative")
-              .agg(F.count_distinct("vehicleId").alias("buses_approaching")))
+              .agg(F.count("vehicleId").alias("buses_approaching")))
     scaled = scale_density(counts, group=["horizon_minutes"])
     return scaled.select(F.col("horizon_minutes").cast("int"), "clusterAgglomerative",
                          "buses_approaching", "density_norm")

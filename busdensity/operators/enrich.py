@@ -22,6 +22,8 @@ from busdensity.operators.joins import join_dimension
 from busdensity.operators.nearest import attach_nearest
 from busdensity.session import checkpoint_root
 
+# Most polls whose rows are looked for at once.
+MAX_CANDIDATES = 1024
 # The feed's stand-in for a missing stop id, sent as text.
 PLACEHOLDER_ID = "null"
 
@@ -63,7 +65,7 @@ def find_latest_poll(polls: DataFrame, arrivals: DataFrame, first_batch: int = 8
         for r in candidates:
             if r["poll_id"] in landed:
                 return r
-        offset, size = offset + size, size * 2
+        offset, size = offset + size, min(size * 2, MAX_CANDIDATES)
 
 
 def latest_poll_arrivals(polls: DataFrame, arrivals: DataFrame,
@@ -178,3 +180,20 @@ def unmatched_arrivals(arrivals: DataFrame, clustered: DataFrame, catalogue: Dat
                .when(F.col("_locatable"), F.lit("fallback"))
                .otherwise(F.lit("dropped")))
     return flagged.select("vehicleId", "naptanId", "timeToStation", outcome.alias("outcome"))
+
+
+def stage_counts(arrivals: DataFrame, clustered: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One row: predictions by what enrichment does to them, and the rows it returns."""
+    checkpoint_root(arrivals.sparkSession)
+    ids = clustered.select("naptanId").union(catalogue.select("naptanId")).distinct()
+    stops = (resolve_stops(ids, clustered, catalogue).groupBy("naptanId")
+             .agg(F.count(F.lit(1)).alias("areas"), F.max("resolved_by").alias("resolved_by")).checkpoint())
+    real = F.coalesce(real_stop_id(), F.lit(False))
+    matched = F.coalesce(F.col("resolved_by") == "stored", F.lit(False))
+    return join_dimension(arrivals, stops, "naptanId", "left").agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(~matched & ~real).alias("placeholder_rows"),
+        F.count_if(matched).alias("matched_rows"),
+        F.count_if(real & (F.col("resolved_by") == "fallback")).alias("fallback_rows"),
+        F.count_if(real & F.col("resolved_by").isNull()).alias("dropped_rows"),
+        F.coalesce(F.sum(F.when(real, F.col("areas"))), F.lit(0)).alias("snapshot_rows"))

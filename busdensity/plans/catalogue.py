@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from busdensity.operators import catalogue as cat
 from busdensity.operators import discovery as disc
 from busdensity.session import new_run_folder
+from busdensity.sources import published
 from busdensity.sources.stop_files import (append_catalogue_partition, append_flat_stops,
                                            read_flat_stops)
 from busdensity.sources.tables import (LandedTables, read_arrivals, read_catalogue_with_additions,
@@ -17,10 +19,6 @@ from busdensity.sources.tables import (LandedTables, read_arrivals, read_catalog
                                        read_stop_catalogue, read_stop_responses)
 
 
-def _tables(spark: SparkSession, root: str):
-    return LandedTables(root)
-
-
 def load_stop_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """The whole catalogue, typed, with the time each row was written."""
     return read_stop_catalogue(spark, LandedTables(root).stop_catalogue)
@@ -138,21 +136,27 @@ def lookup_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def run_discovery(spark: SparkSession, root: str, additions_root: str,
                   at: dt.datetime | None = None,
-                  limit: int = disc.DEFAULT_LOOKUP_LIMIT) -> DataFrame:
+                  limit: int = disc.DEFAULT_LOOKUP_LIMIT,
+                  look_up: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One discovery run over the catalogue grown by earlier runs.
 
-    Queues unknown ids, resolves them from the landed lookups, appends the
-    stored stops under ``additions_root`` (one partition for the run time, none
-    when nothing is stored) and returns one row per queued id.  The result is
+    Queues unknown ids, resolves them with ``look_up`` (the landed lookups by
+    default, ``disc.lookup_live`` for a service), appends the stored stops under ``additions_root`` (one partition for the run time, none
+    when nothing is stored) and returns one row per queued id.  Ids that were not
+    stored are kept beside that folder; later runs queue them last.  The result is
     checkpointed, so reading it again does not repeat the lookups.
     """
     t = LandedTables(root)
     catalogue = read_catalogue_with_additions(spark, t.stop_catalogue, additions_root)
     responses = read_stop_responses(spark, t.stop_responses)
-    queue = disc.lookup_queue(read_arrivals(spark, t.arrivals), catalogue, responses, limit)
-    results = disc.lookup_landed(queue, responses).checkpoint()
+    failures = f"{additions_root.rstrip('/')}-failed"
+    failed = published.read_landed(spark, failures, "naptanId string")
+    queue = disc.lookup_queue(read_arrivals(spark, t.arrivals), catalogue, responses, limit, failed)
+    results = (look_up(queue) if look_up else disc.lookup_landed(queue, responses)).checkpoint()
+    at = at or dt.datetime.now(dt.timezone.utc)
+    published.land_once(results.where(~F.col("stored")).select("naptanId"), failures, int(at.timestamp() * 1e6))
     stored = results.where(F.col("stored")).select("naptanId", "commonName", "latitude", "longitude")
-    append_catalogue_partition(stored, additions_root, at or dt.datetime.now(dt.timezone.utc))
+    append_catalogue_partition(stored, additions_root, at)
     return results
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from busdensity.operators import feed_audit
-from busdensity.sources.tables import LandedTables, read_arrivals, read_polls
+from busdensity.sources.tables import (LandedTables, parse_feed_payloads, read_arrivals,
+                                       read_feed_payloads, read_polls)
 
 
 def poll_landing_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -18,3 +19,8 @@ def repeated_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Per poll, how many landed predictions are repeats of another row."""
     t = LandedTables(root)
     return feed_audit.repeated_predictions(read_arrivals(spark, t.arrivals), read_polls(spark, t.polls))
+
+
+def load_feed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Typed predictions of every landed raw answer, with the poll that each came from."""
+    return parse_feed_payloads(read_feed_payloads(spark, LandedTables(root).feed_payloads))

@@ -29,22 +29,31 @@ def _inputs(spark: SparkSession, root: str):
 
 
 def latest_snapshot(spark: SparkSession, root: str, keep_extra: bool = False,
-                    clustered: DataFrame | None = None, poll_id: int | None = None) -> DataFrame:
-    """Snapshot rows of the newest successful non-empty poll (not yet published)."""
-    polls, arrivals, stored, catalogue = _inputs(spark, root)
+                    clustered: DataFrame | None = None, poll_id: int | None = None,
+                    catalogue: DataFrame | None = None) -> DataFrame:
+    """Snapshot rows of the newest successful non-empty poll (not yet published).
+
+    ``clustered`` and ``catalogue`` replace the landed stop tables.
+    """
+    polls, arrivals, stored, landed = _inputs(spark, root)
     rows = enrich.latest_poll_arrivals(polls, arrivals, poll_id)
     return enrich.enrich_arrivals(rows, stored if clustered is None else clustered,
-                                  catalogue, keep_extra=keep_extra)
+                                  landed if catalogue is None else catalogue, keep_extra=keep_extra)
 
 
 def newest_poll_version(polls: DataFrame, arrivals: DataFrame) -> tuple[int, int] | None:
-    """(poll_id, version) of the newest poll; the version is its request time in microseconds."""
+    """(poll_id, version) of the newest poll.
+
+    The version is its request time in microseconds followed by the poll id in
+    19 digits, so of two polls asked for at once the greater id is newer.
+    """
     row = enrich.find_latest_poll(polls, arrivals)
-    return None if row is None else (int(row["poll_id"]), int(row["version"]))
+    return None if row is None else (int(row["poll_id"]), int(row["version"] or 0) * 10**19 + int(row["poll_id"]))
 
 
 def publish_latest_snapshot(spark: SparkSession, root: str, out_root: str,
-                            max_attempts: int = 5, clustered: DataFrame | None = None) -> bool:
+                            max_attempts: int = 5, clustered: DataFrame | None = None,
+                            catalogue: DataFrame | None = None) -> bool:
     """Publish the newest poll's snapshot under ``out_root`` as a new version.
 
     Nothing is written when no successful non-empty poll exists or when that
@@ -59,7 +68,7 @@ def publish_latest_snapshot(spark: SparkSession, root: str, out_root: str,
     live = published.latest_version(spark, out_root)
     if live is not None and live >= version:
         return True
-    rows = latest_snapshot(spark, root, clustered=clustered, poll_id=poll_id)
+    rows = latest_snapshot(spark, root, clustered=clustered, poll_id=poll_id, catalogue=catalogue)
     return published.publish(rows, out_root, version, max_attempts=max_attempts)
 
 
@@ -130,7 +139,9 @@ def _history_rows(spark: SparkSession, root: str) -> DataFrame:
 def enrich_poll_history(spark: SparkSession, root: str) -> DataFrame:
     """Every successful poll enriched as its own snapshot, tagged with poll_id."""
     _, _, stored, catalogue = _inputs(spark, root)
-    return enrich.enrich_arrivals(_history_rows(spark, root), stored, catalogue, keep_poll=True)
+    # stops are resolved from the stop tables alone, so the feed is read once
+    resolution = enrich.resolve_all_stops(stored, catalogue)
+    return enrich.enrich_with_resolution(_history_rows(spark, root), resolution, keep_poll=True)
 
 
 def density_history(spark: SparkSession, root: str,
@@ -140,6 +151,11 @@ def density_history(spark: SparkSession, root: str,
     return dens.density_per_group(history, ["poll_id", "pull_time"], minutes)
 
 
+def area_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Usual bus density per area and hour of the day, to tell a busy moment from a normal one."""
+    return dens.area_hour_profile(enrich_poll_history(spark, root))
+
+
 def unmatched_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """The newest poll's predictions without a stored label, with their outcome."""
     polls, arrivals, stored, catalogue = _inputs(spark, root)
@@ -148,32 +164,12 @@ def unmatched_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrichment_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts through the enrichment of the newest poll."""
+    """Row counts through the enrichment of the newest poll, in one pass over its rows."""
     polls, arrivals, stored, catalogue = _inputs(spark, root)
     newest = enrich.find_latest_poll(polls, arrivals)
-    rows = enrich.latest_poll_arrivals(polls, arrivals, None if newest is None else newest["poll_id"])
-    labelled_ids = (enrich.labelled_stops(stored).select("naptanId").distinct()
-                    .withColumn("_matched", F.lit(True)))
-    unmatched = (enrich.unmatched_arrivals(rows, stored, catalogue)
-                 .groupBy("outcome").count())
-    matched = rows.join(labelled_ids, "naptanId", "left").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(F.col("_matched"), F.lit(1))).alias("matched_rows"))
-    snapshot_rows = enrich.enrich_arrivals(rows, stored, catalogue).select(F.count(F.lit(1))).scalar()
-
-    def outcome_rows(name: str):
-        return F.coalesce(unmatched.where(F.col("outcome") == name).select(F.sum("count")).scalar(),
-                          F.lit(0)).cast("long")
-
     poll_id = F.lit(None if newest is None else newest["poll_id"]).cast("long")
-    return matched.select(
-        poll_id.alias("poll_id"),
-        F.col("input_rows").cast("long"),
-        outcome_rows("placeholder").alias("placeholder_rows"),
-        F.col("matched_rows").cast("long"),
-        outcome_rows("fallback").alias("fallback_rows"),
-        outcome_rows("dropped").alias("dropped_rows"),
-        snapshot_rows.cast("long").alias("snapshot_rows"))
+    rows = arrivals.where(F.col("poll_id") == poll_id).select("naptanId")
+    return enrich.stage_counts(rows, stored, catalogue).select(poll_id.alias("poll_id"), "*")
 
 
 def nearest_clustered_stop(spark: SparkSession, root: str) -> DataFrame:

@@ -208,3 +208,13 @@ SELECT a.poll_id, p.requested_at, a.vehicleId, a.naptanId, a.lineId, a.timestamp
 FROM arrivals a JOIN polls p ON a.poll_id = p.poll_id
 WHERE p.status = 200
 """
+
+AREA_HOUR_PROFILE_SQL = f"""
+WITH per_poll AS (SELECT poll_id, hour(pull_time)::INT AS hour, clusterAgglomerative, buses_approaching
+                  FROM ({DENSITY_HISTORY_SQL})),
+     hours AS (SELECT hour(pull_time)::INT AS hour, count(DISTINCT poll_id) AS polls
+               FROM ({POLL_HISTORY_SQL}) GROUP BY 1)
+SELECT clusterAgglomerative, hour, polls, sum(buses_approaching) / polls AS mean_buses,
+       max(buses_approaching) AS max_buses
+FROM per_poll JOIN hours USING (hour) GROUP BY clusterAgglomerative, hour, polls
+"""

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from busdensity.clustering.ward import ward
+from busdensity.operators.discovery import lookup_landed
+from busdensity.plans.clustering import CLUSTERED_COLUMNS, publish_clustered_table
+from busdensity.plans.snapshot import publish_latest_snapshot
 from busdensity.session import new_run_folder
 from busdensity.sources import published
-from busdensity.sources.tables import (LandedTables, read_clustered_stops, read_stop_catalogue,
+from busdensity.sources.tables import (LandedTables, read_catalogue_with_additions,
+                                       read_clustered_stops, read_stop_catalogue,
                                        read_stop_responses)
 from busdensity.streaming import density as density_stream
 from busdensity.streaming import discovery as discovery_stream
@@ -66,12 +71,51 @@ def stream_density(spark: SparkSession, root: str) -> DataFrame:
     return density_stream.read_density(spark, f"{folder}/density")
 
 
-def stream_stop_discovery(spark: SparkSession, root: str) -> DataFrame:
-    """Continuous discovery over the landed feed; returns every run's lookup outcomes."""
-    folder = new_run_folder(spark, "discovery-stream")
+def run_discovery_stream(spark: SparkSession, root: str, folder: str) -> None:
+    """Continuous discovery over the landed feed, until no id is left waiting."""
     t = LandedTables(root)
+
+    def look_up(queue: DataFrame) -> DataFrame:
+        return lookup_landed(queue, read_stop_responses(queue.sparkSession, t.stop_responses))
+
     query = discovery_stream.start_discovery_stream(
-        spark, t.arrivals, t.stop_catalogue,
-        lambda s: read_stop_responses(s, t.stop_responses), folder, trigger=None)
+        spark, t.arrivals, t.stop_catalogue, look_up, folder, trigger=None)
     query.awaitTermination()
+    discovery_stream.look_up_waiting(spark, t.stop_catalogue, look_up, folder)
+
+
+def stream_stop_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous discovery over the landed feed; returns every run's lookup outcomes."""
+    folder = new_run_folder(spark, "discovery-stream")
+    run_discovery_stream(spark, root, folder)
     return discovery_stream.read_run_log(spark, folder)
+
+
+def stream_stop_discovery_state(spark: SparkSession, root: str) -> DataFrame:
+    """The grown catalogue and the failed ids that continuous discovery leaves behind."""
+    folder = new_run_folder(spark, "discovery-stream")
+    run_discovery_stream(spark, root, folder)
+    return discovery_stream.discovery_state(
+        spark, read_stop_catalogue(spark, LandedTables(root).stop_catalogue), folder)
+
+
+def grown_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The landed catalogue with every stop that discovery finds in the feed."""
+    folder = new_run_folder(spark, "discovery-stream")
+    run_discovery_stream(spark, root, folder)
+    return read_catalogue_with_additions(spark, LandedTables(root).stop_catalogue,
+                                         discovery_stream.DiscoveryFolders(folder).additions)
+
+
+def snapshot_after_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Discover stops, then publish the newest poll's snapshot with their areas too."""
+    out_root = new_run_folder(spark, "snapshots")
+    if not publish_latest_snapshot(spark, root, out_root, catalogue=grown_catalogue(spark, root)):
+        raise RuntimeError("the snapshot could not be published")
+    return published.read_snapshot(spark, out_root)
+
+
+def refresh_stop_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Discover stops, cluster the grown catalogue into areas and publish the stop table."""
+    rows = ward(grown_catalogue(spark, root)).select(*CLUSTERED_COLUMNS)
+    return publish_clustered_table(rows, new_run_folder(spark, "clustered-ward"))

@@ -112,3 +112,13 @@ DENSITY = T.StructType([
     T.StructField("density_norm", T.DoubleType()),
     T.StructField("color", T.ArrayType(T.IntegerType())),
 ])
+
+#: Landed answers of the feed, one row per file.
+FEED_PAYLOADS = T.StructType([
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("files", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busdensity import schemas
-from busdensity.sources.tables import CSV_OPTIONS
+from busdensity.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,23 @@ def complete_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int,
     return found
 
 
+def newest_folder(spark: SparkSession, parent: str, prefix: str, below: int) -> str | None:
+    """The complete folder of the greatest number under ``below``.
+
+    Folders are tried from the newest on, so how many are opened does not grow
+    with how many there are.
+    """
+    fs, p, jvm = _fs(spark, parent)
+    if not fs.exists(p):
+        return None
+    found = {status.getPath().getName(): status.getPath() for status in fs.listStatus(p)}
+    numbers = {name: int(name[len(prefix):].split("-", 1)[0]) for name in found if name.startswith(prefix)}
+    for name in sorted(numbers, key=lambda n: (-numbers[n], n)):
+        if numbers[name] < below and fs.exists(jvm.org.apache.hadoop.fs.Path(found[name], "_SUCCESS")):
+            return found[name].toString()
+    return None
+
+
 def write_once(df: DataFrame, parent: str, prefix: str, number: int, fmt: str = "parquet",
                partition_by: list[str] | None = None) -> str:
     """Write ``df`` into a new folder ``<prefix><number>-<token>`` under ``parent``.
@@ -135,7 +152,7 @@ def read_latest(spark: SparkSession, root: str, schema, fmt: str = "csv") -> Dat
         return spark.createDataFrame([], schema)
     path = folders[max(folders)]
     if fmt == "csv":
-        return (spark.read.schema(schema).options(**CSV_OPTIONS)
+        return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
                 .option("timestampNTZFormat", NTZ_FORMAT).csv(path))
     return spark.read.schema(schema).parquet(path)
 
@@ -182,3 +199,16 @@ def read_landed(spark: SparkSession, parent: str, schema, subpath: str | None =
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def read_newest_landed(spark: SparkSession, parent: str, schema, below: int) -> DataFrame:
+    """Rows of the newest complete batch under ``parent`` whose number is less than ``below``."""
+    folder = newest_folder(spark, parent, _BATCH_PREFIX, below)
+    return spark.createDataFrame([], schema) if folder is None else spark.read.schema(schema).parquet(folder)
+
+
+def newest_number(spark: SparkSession, parent: str) -> int:
+    """The greatest batch number under ``parent``, complete or not; -1 without any."""
+    fs, p, _ = _fs(spark, parent)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return max((int(n[len(_BATCH_PREFIX):].split("-", 1)[0]) for n in names if n.startswith(_BATCH_PREFIX)), default=-1)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busdensity import schemas
+from busdensity.functions.text import is_json_array
 from busdensity.functions.times import instant_from_parts
 
 # CSV options shared by every stop and snapshot file: quotes are doubled inside
 # fields, spaces are kept, embedded new lines are allowed.  Nulls are empty
-# fields, so an empty text value reads back as null.
+# fields and empty texts are written as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,6 +29,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Readers take only unquoted empty fields as null; with Spark's default null
+# text, which is empty, "" would be null too.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,10 @@ class LandedTables:
     def stop_responses(self) -> str:
         return self.path("stop_responses")
 
+    @property
+    def feed_payloads(self) -> str:
+        return self.path("feed_payloads")
+
     @property
     def messages(self) -> str:
         return self.path("messages")
@@ -86,6 +94,31 @@ def read_arrival_payloads(spark: SparkSession, path: str, poll_id: int | None =
     return rows.select(F.lit(poll_id).cast("long").alias("poll_id"), *[f.name for f in fields])
 
 
+def read_feed_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Landed feed answers, one row per file; copies of a file count once."""
+    return spark.read.schema(schemas.FEED_PAYLOADS).parquet(path).dropDuplicates(["payload_id"])
+
+
+def parse_feed_payloads(payloads: DataFrame) -> DataFrame:
+    """Typed predictions of every landed answer, with the poll that each came from.
+
+    An answer counts when all of it is one JSON array; see ``rejected_payloads``
+    for the others.  Repeated predictions stay.
+    """
+    fields = ["vehicleId", "naptanId", "stationName", "lineId", "timestamp", "timeToStation"]
+    prediction = T.StructType([f for f in schemas.ARRIVALS.fields if f.name in fields])
+    items = F.from_json("body", T.ArrayType(prediction))
+    return (payloads.where(is_json_array("body"))
+            .select("payload_id", "poll_id", "requested_at", F.explode(items).alias("p"))
+            .where(F.col("p").isNotNull())
+            .select("payload_id", "poll_id", "requested_at", *[F.col(f"p.{f}") for f in fields]))
+
+
+def rejected_payloads(payloads: DataFrame) -> DataFrame:
+    """Landed answers that hold no JSON array: null, cut short, an error object or a web page."""
+    return payloads.where(~is_json_array("body")).select("payload_id", "poll_id", "requested_at", "body")
+
+
 def read_clustered_stops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CLUSTERED_STOPS).parquet(path)
 
@@ -117,7 +150,7 @@ def read_stop_catalogue(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """
     reader = spark.read.schema(schemas.STOP_CATALOGUE_STORED)
     if fmt == "csv":
-        raw = reader.options(**CSV_OPTIONS).csv(path)
+        raw = reader.options(**CSV_READ_OPTIONS).csv(path)
     else:
         raw = reader.parquet(path)
     return _typed_catalogue(raw)

@@ -17,6 +17,7 @@ CASES = [
     (jobs.last_updated, sql.LAST_UPDATED_SQL, False),
     (jobs.density_horizon_sweep, sql.DENSITY_HORIZON_SWEEP_SQL, False),
     (jobs.density_history, sql.DENSITY_HISTORY_SQL, False),
+    (jobs.area_hour_profile, sql.AREA_HOUR_PROFILE_SQL, False),
     (jobs.nearest_clustered_stop, sql.NEAREST_CLUSTERED_STOP_SQL, False),
     (jobs.unmatched_arrivals, sql.UNMATCHED_ARRIVALS_SQL, False),
     (jobs.enrichment_stage_counts, sql.ENRICHMENT_STAGE_COUNTS_SQL, False),

@@ -12,7 +12,8 @@ from busdensity.plans import catalogue as catalogue_jobs
 from busdensity.sources import published
 from busdensity.sources.stop_files import (append_catalogue_partition, append_flat_stops,
                                            read_flat_stops)
-from busdensity.sources.tables import read_arrival_payloads, read_stop_catalogue
+from busdensity.sources.tables import (parse_feed_payloads, read_arrival_payloads, read_stop_catalogue,
+                                       rejected_payloads)
 
 from .conftest import data_dir
 
@@ -25,17 +26,12 @@ def _stops(spark):
     return spark.createDataFrame(rows, schemas.STOPS)
 
 
-def _as_read_back(rows):
-    """CSV has no separate empty value: an empty text field reads back as null."""
-    return sorted((tuple(None if v == "" else v for v in r) for r in rows), key=repr)
-
-
 def test_flat_stop_list_round_trip(spark, scratch):
     path = f"{scratch}/stops"
     assert append_flat_stops(_stops(spark), path)
     assert not append_flat_stops(_stops(spark).limit(0), path)
     got = sorted(map(tuple, read_flat_stops(spark, path).collect()), key=repr)
-    assert got == _as_read_back(_stops(spark).collect())
+    assert got == sorted(map(tuple, _stops(spark).collect()), key=repr)
     assert len(os.listdir(path)) > 0
 
 
@@ -47,13 +43,14 @@ def test_catalogue_partition_round_trip(spark, scratch):
     got = read_stop_catalogue(spark, root, fmt="csv")
     assert {r["written_at"] for r in got.collect()} == {dt.datetime(2025, 9, 8, 1, 4)}
     assert sorted(map(tuple, got.drop("written_at").collect()), key=repr) == \
-        _as_read_back(_stops(spark).collect())
+        sorted(map(tuple, _stops(spark).collect()), key=repr)
     assert not append_catalogue_partition(_stops(spark).limit(0), f"{scratch}/none", at)
     assert not os.path.exists(f"{scratch}/none")
 
 
 def test_snapshot_csv_round_trip_keeps_values(spark, scratch):
     rows = [("  V1 ", 'S"1', 60, 51.5, -0.1, 3, dt.datetime(2025, 10, 26, 1, 30)),
+            ("", "S3", 0, 51.5, -0.1, 3, dt.datetime(2025, 1, 1)),
             (None, "S,2", None, 51.123456789012, 0.000001, 4, dt.datetime(2025, 1, 1))]
     df = spark.createDataFrame(rows, schemas.SNAPSHOT)
     assert published.publish(df, scratch, 7)
@@ -136,3 +133,14 @@ def test_latest_lookup_wins(spark):
     got = {r["naptanId"]: r["status"] for r in disc.latest_lookups(responses).collect()}
     assert got == {"A": 200, "B": 503}
     assert disc.parse_lookup(responses).where(F.col("ok")).count() == 2
+
+
+def test_landed_answers_keep_their_poll(spark):
+    # made-up answers: white space, repeats, odd fields, and bodies that hold no array
+    one = '{"vehicleId": " A\\"1", "naptanId": "null", "timeToStation": 60, "more": {"x": [1]}}'
+    bodies = [f" [{one},\n {one}] ", "[]", f"[{one}", f"[{one}] x", '{"error": 1}', "<html>", "", None, f"[{one}],[{one}]", "[{}]"]
+    rows = [(i, 10 + i, 1, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1), b) for i, b in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, schemas.FEED_PAYLOADS)
+    got = parse_feed_payloads(payloads).select("payload_id", "poll_id", "vehicleId", "naptanId", "timeToStation").collect()
+    assert sorted(map(tuple, got), key=repr) == [(0, 10, ' A"1', "null", 60)] * 2 + [(9, 19, None, None, None)]
+    assert {r["payload_id"] for r in rejected_payloads(payloads).collect()} == {2, 3, 4, 5, 6, 7, 8}

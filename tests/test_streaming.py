@@ -124,6 +124,7 @@ def test_stop_table_version_follows_the_files(spark, scratch):
 
 
 def test_discovery_stream_over_several_batches(spark, landing, scratch):
+    from busdensity.operators.discovery import lookup_landed
     from busdensity.plans import catalogue as catalogue_jobs
     from busdensity.sources.tables import read_stop_responses
     from busdensity.streaming import discovery as discovery_stream
@@ -135,7 +136,7 @@ def test_discovery_stream_over_several_batches(spark, landing, scratch):
     t = LandedTables(src)
     q = discovery_stream.start_discovery_stream(
         spark, f"{folder}/arrivals", t.stop_catalogue,
-        lambda s: read_stop_responses(s, t.stop_responses), f"{scratch}/discovery",
+        lambda queue: lookup_landed(queue, read_stop_responses(spark, t.stop_responses)), f"{scratch}/discovery",
         trigger=None, max_files_per_trigger=1)
     q.awaitTermination()
     log = discovery_stream.read_run_log(spark, f"{scratch}/discovery").collect()
@@ -149,3 +150,34 @@ def test_discovery_stream_over_several_batches(spark, landing, scratch):
     later = {r["naptanId"] for r in log if r["batch_id"] > 0}
     unknown_later = set(arrivals.iloc[len(arrivals) // 3:].naptanId.dropna())
     assert failed_first & unknown_later <= later
+
+
+def test_ids_over_the_cap_wait_for_later_lookups(spark, scratch):
+    from busdensity.streaming import discovery as discovery_stream
+
+    # made-up ids of one poll; the service knows the even ones
+    ids = [f"X{i:03d}" for i in range(70)]
+    arrivals = spark.createDataFrame([(1, i) for i in ids], "poll_id long, naptanId string")
+    asked = []
+
+    def look_up(queue):
+        rows = [r["naptanId"] for r in queue.collect()]
+        asked.append(rows)
+        return spark.createDataFrame(
+            [(i, 200, True, i, 51.5, 0.1) if int(i[1:]) % 2 == 0 else (i, 404, False, None, None, None) for i in rows],
+            "naptanId string, status int, stored boolean, commonName string, latitude double, longitude double")
+
+    catalogue = LandedTables(data_dir("sf0.001")).stop_catalogue
+    folders = discovery_stream.DiscoveryFolders(scratch)
+    handle = discovery_stream.discovery_batch_handler(catalogue, look_up, folders, limit=30)
+    handle(arrivals, 0)
+    handle(arrivals, 0)  # a replay
+    discovery_stream.look_up_waiting(spark, catalogue, look_up, scratch, limit=30)
+    log = discovery_stream.read_run_log(spark, scratch)
+    stored = [r["naptanId"] for r in log.where("stored").collect()]
+    assert sorted(stored) == ids[::2]
+    assert {r["naptanId"] for r in log.collect()} == set(ids)
+    # failures come last: no id is asked twice while others wait
+    assert asked[0] == ids[:30] and asked[-1][:10] == ids[60:]
+    grown = discovery_stream.discovery_state(spark, spark.read.parquet(catalogue).withColumnRenamed("longitud", "longitude"), scratch)
+    assert grown.where("state = 'failed'").count() == 35
