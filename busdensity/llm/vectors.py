@@ -1,16 +1,17 @@
-"""Near-duplicate vectors of one label by searching a pruned flat neighbour graph.
-
-Distinct vectors are dealt to shards around pivots; each goes to several close
-pivots, so shards overlap.  In every shard each vector is tied to a few close
-ones, chosen so that no tie can be replaced by a detour over a closer vector,
-and to a few far ones.  The ties found in different shards are united.  Searches
-then walk the united graph, greedily from the shard's medoid to the vector's
-surroundings and from there to everything within range.  Every similarity is computed in double
-precision before a link counts.
+"""Near-duplicate vectors of one label by comparing the shards that may hold them.
+
+Pivots are drawn from the distinct vectors, and each vector belongs to the shard
+of its closest pivot.  It also visits the other shards in which vectors within
+range of it are likely to be: those whose pivot is about as close as its own,
+and those whose pivot is itself about in range.  A tight group that is spread
+over many shards is thereby compared as a whole.  In a shard, members and
+visitors are compared with every member in double precision; links are added up
+there for each vector, and no pairs are listed.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busdensity.llm.tables import arrow_schema, by_batch, groups, saved
+from busdensity.llm.tables import arrow_schema, by_batch, pieces, saved
 from busdensity.operators.components import connected_components
 
-#: Vectors for each pivot, shards that a vector joins, and most pivots.
-PER_PIVOT, OVERLAP, MOST_PIVOTS = 1000, 3, 20_000
-#: Ties of a vector, close vectors they are chosen from, and ties to far ones.
-TIES, CLOSE, FAR = 24, 64, 8
-#: A tie is dropped if a detour is shorter by this factor.
-DETOUR = 1.2
-#: Similarity below the threshold at which a search still goes on.
+#: Vectors for each pivot, and most pivots.
+PER_PIVOT, MOST_PIVOTS = 4000, 20_000
+#: A shard is visited if its pivot's similarity is at most this far below the threshold.
 MARGIN = 0.04
+#: Similarities computed at a time.
+BLOCK = 4_000_000
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -52,156 +51,152 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float64).reshape(len(rows), -1)
 
 
-def shard_members(distinct: DataFrame) -> DataFrame:
-    """(shard, label, key, unit, times, main): each distinct vector in the shards of its closest pivots."""
-    sizes = distinct.groupBy("label", F.length("unit").alias("width")).count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
+def reach(pivots: np.ndarray, least: float) -> float:
+    """How much closer than another pivot the own one may be, as a share of their distance, for a shard to be visited.
+
+    A vector within range differs by at most the tangent of the angle.  Of that
+    difference, the part in the direction of another pivot has a standard
+    deviation of one over the root of the number of dimensions that the vectors
+    fill, which the pivots tell.
+    """
+    if least <= 0:
+        return np.inf
+    spread = pivots - pivots.mean(0)
+    products = spread.T @ spread if len(spread) > spread.shape[1] else spread @ spread.T
+    filled = max(np.trace(products) ** 2 / max((products ** 2).sum(), 1e-300), 1)
+    return np.sqrt(max(1 - least ** 2, 0) / filled) / least
+
+
+def shard_members(distinct: DataFrame, least: float) -> DataFrame:
+    """(shard, home, key, unit, times, visits): each distinct vector in its home shard and in those that it visits.
+
+    ``visits`` has all shards of the vector, and is filled in its home shard only.
+    """
+    total = distinct.count()
     per = max(PER_PIVOT, -(-total // MOST_PIVOTS))
     # pivots are drawn by hash, one at least for each label and length
     drawn = distinct.where(F.pmod(F.col("key"), F.lit(per)) == 0).select("label", F.length("unit").alias("width"), "unit")
     one = distinct.groupBy("label", F.length("unit").alias("width")).agg(F.min("unit").alias("unit"))
     pivots: dict = {}
-    for r in drawn.union(one).orderBy("label", "unit").collect():  # bounded by MOST_PIVOTS and the labels
+    for r in drawn.union(one).distinct().orderBy("label", "unit").collect():  # bounded by MOST_PIVOTS and the labels
         pivots.setdefault((r["label"], r["width"]), []).append(np.frombuffer(r["unit"], np.float64))
     pivots = {k: np.array(v) for k, v in pivots.items()}
-    names = {k: n * (MOST_PIVOTS * 10) for n, k in enumerate(sorted(pivots))}
-    shared = distinct.sparkSession.sparkContext.broadcast((pivots, names))
+    known = {k: (pivots[k], n * (MOST_PIVOTS * 10), reach(pivots[k], least)) for n, k in enumerate(sorted(pivots))}
+    shared = distinct.sparkSession.sparkContext.broadcast(known)
 
     def step(batch: pa.RecordBatch):
-        around, first = shared.value
         kinds = list(zip(batch.column("label").to_pylist(), (len(u) for u in batch.column("unit").to_pylist()), strict=True))
         for kind in sorted(set(kinds)):
-            rows = batch.take(pa.array([k for k, x in enumerate(kinds) if x == kind]))
-            near = matrix(rows.column("unit")) @ around[kind].T
-            order = np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP]
-            take = np.repeat(np.arange(len(order)), order.shape[1])
-            yield {c: rows.column(c).take(pa.array(take)) for c in ("key", "unit", "times")} | {
-                "shard": order.ravel() + first[kind], "main": np.tile(np.arange(order.shape[1]) == 0, len(order))}
-
-    return distinct.mapInArrow(*by_batch(step, "shard long, key long, unit binary, times long, main boolean"))
-
-
-def ties(units: np.ndarray, seed: int) -> np.ndarray:
-    """For each vector the indices of those it is tied to, -1 where there are fewer."""
-    n = len(units)
-    far = np.random.default_rng(seed).integers(0, n, (n, FAR))
-    found = np.full((n, TIES + FAR), -1)
-    found[:, TIES:] = far
-    for a in range(0, n, 256):
-        rows = np.arange(a, min(a + 256, n))
-        near = units[rows] @ units.T
-        near[np.arange(len(rows)), rows] = -2
-        close = min(CLOSE, n - 1)
-        if not close:
-            continue
-        some = np.argpartition(-near, close - 1, axis=1)[:, :close]
-        some = np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1), 1)
-        own = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, some, 1), 0))
-        between = np.sqrt(np.maximum(2 - 2 * np.einsum("ijk,ilk->ijl", units[some], units[some], optimize=True), 0))
-        open_ = np.ones(some.shape, bool)
-        for k in range(TIES):
-            rest = open_.any(1)
-            if not rest.any():
-                break
-            pick, at = open_.argmax(1), np.arange(len(rows))
-            found[rows[rest], k] = some[at, pick][rest]
-            open_ &= ~(DETOUR * between[at, pick] <= own)
-            open_[at, pick] = False
-    return found
-
-
-def search(graph: np.ndarray, units: np.ndarray, query: int, start: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(found, similarities): greedy from ``start``, then everything within range over the ties."""
-    seen = np.zeros(len(units) + 1, bool)
-    seen[-1] = True  # where there is no tie
-    at, best = start, float(units[start] @ units[query])
-    while True:
-        near = graph[at][graph[at] >= 0]
-        values = units[near] @ units[query] if len(near) else np.array([-2.0])
-        if values.max() <= best:
-            break
-        at, best = int(near[values.argmax()]), float(values.max())
-    edge, found, sims = np.unique([at, query]), [], []
-    seen[edge] = True
-    while len(edge):
-        values = units[edge] @ units[query]
-        found.append(edge)
-        sims.append(values)
-        reach = np.unique(graph[edge[values >= least - MARGIN]])
-        edge = reach[~seen[reach]]
-        seen[edge] = True
-    return np.concatenate(found), np.concatenate(sims)
+            around, first, share = shared.value[kind]
+            same = batch.take(pa.array([k for k, x in enumerate(kinds) if x == kind]))
+            size = max(1, BLOCK // len(around))
+            for a in range(0, same.num_rows, size):
+                rows = same.slice(a, size)
+                near = matrix(rows.column("unit")) @ around.T
+                home, at = near.argmax(1), np.arange(len(near))
+                apart = np.sqrt(np.maximum(2 - 2 * around[home] @ around.T, 0))
+                visited = (near[at, home][:, None] - near <= share * apart) | (near >= least - MARGIN)
+                visited[at, home] = True
+                take, shard = np.nonzero(visited)
+                lists = np.split(shard + first, np.cumsum(visited.sum(1))[:-1])
+                yield {c: rows.column(c).take(pa.array(take)) for c in ("key", "unit", "times")} | {
+                    "shard": shard + first, "home": home[take] + first,
+                    "visits": [lists[k] if own else None for k, own in zip(take, shard == home[take], strict=True)]}
+
+    return distinct.mapInArrow(*by_batch(step, "shard long, home long, key long, unit binary, times long, visits array<long>"))
+
+
+class Shard:
+    """The members of a shard, their links and their components, as far as comparisons have shown them."""
+
+    def __init__(self, members: pa.Table, least: float):
+        self.keys, self.times = members.column("key").to_numpy(), members.column("times").to_numpy().astype(float)
+        self.units, self.least = matrix(members.column("unit")), least
+        visits = members.column("visits").to_pylist()
+        self.visits = np.array([x for v in visits for x in v])
+        self.visitor = np.repeat(np.arange(len(visits)), [len(v) for v in visits])
+        self.links, self.root = np.zeros(len(self.keys)), np.arange(len(self.keys))
+        for a, hits in self.compared(self.units):
+            at = np.arange(len(hits))
+            hits[at, a + at] = True
+            self.links[a + at] = hits @ self.times - self.times[a + at]
+            self.unite(hits[hits.sum(1) > 1])
+
+    def compared(self, units: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Which members are in range of each vector, for some vectors at a time and the index of their first."""
+        size = max(1, BLOCK // len(self.keys))
+        for a in range(0, len(units), size):
+            yield a, units[a:a + size] @ self.units.T >= self.least
+
+    def unite(self, hits: np.ndarray) -> None:
+        """Members in range of one vector are of one component."""
+        first = hits.argmax(1) if len(hits) else np.zeros(0, int)
+        while True:
+            row, other = np.nonzero(hits & (self.root != self.root[first][:, None]))
+            if not len(row):
+                return
+            one, two = self.root[first[row]], self.root[other]
+            np.minimum.at(self.root, np.maximum(one, two), np.minimum(one, two))
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+
+    def visited(self, rows: pa.RecordBatch) -> Iterator[dict]:
+        """Links of visitors with members, and one member that each is linked with."""
+        keys, times, homes = (rows.column(c).to_numpy() for c in ("key", "times", "home"))
+        for a, hits in self.compared(matrix(rows.column("unit"))):
+            some = np.flatnonzero(hits.any(1))
+            hits, some = hits[some], some + a
+            self.unite(hits)
+            for home in np.unique(homes[some]):
+                theirs = homes[some] == home
+                links = times[some[theirs]].astype(float) @ hits[theirs]
+                links[self.visitor[self.visits == home]] = 0  # counted where the member is the visitor
+                self.links += links
+            if len(some):
+                yield {"key": keys[some], "other": self.keys[hits.argmax(1)], "links": (hits @ self.times).astype(int)}
+
+    def linked(self) -> dict:
+        """Links of the members, and the first member of the component of each."""
+        some = np.flatnonzero((self.links > 0) | (self.root != np.arange(len(self.root))))
+        return {"key": self.keys[some], "other": self.keys[self.root[some]], "links": self.links[some].astype(int)}
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
-    """Link vectors of equal label whose cosine is ``least`` or more, as far as the graph search finds them.
+    """Link vectors of equal label whose cosine is ``least`` or more, as far as the shards compared hold them.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     least vec_id reached by links) and kept, true for one vector of each component.
 
     Vectors without a label, and null, empty or zero ones or those with a null or
-    non-finite component, link with nothing.  Equal vectors are one point in the
-    graph and link with each other, repeated ids included; vectors of different
+    non-finite component, link with nothing.  Equal vectors are compared
+    once and link with each other, repeated ids included; vectors of different
     length never link.  A null vec_id is never the least.  Other columns are ignored.
     """
     rows = saved(unit_vectors(vectors), "unit-vectors")
     distinct = saved(rows.where("key is not null").groupBy("key").agg(
         F.first("label").alias("label"), F.first("unit").alias("unit"), F.count(F.lit(1)).alias("times")), "distinct-vectors")
-    members = saved(shard_members(distinct), "vector-shards")
-    dealt = members.repartition("shard").sortWithinPartitions("shard", "key")
-    kinds = {s: arrow_schema(s) for s in ("key long, ties array<long>", "key long, other long, links long")}
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, "shard"):
-            keys = group.column("key").to_numpy()
-            found = ties(matrix(group.column("unit")), len(keys))
-            yield pa.RecordBatch.from_pydict({"key": keys, "ties": [keys[x[x >= 0]] for x in found]}, kinds["key long, ties array<long>"])
-
-    united = dealt.mapInArrow(build, "key long, ties array<long>").groupBy("key").agg(
-        F.array_distinct(F.flatten(F.collect_list("ties"))).alias("ties"))
-    ready = members.join(united, "key").repartition("shard").sortWithinPartitions("shard", "key")
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, "shard"):
-            keys, times, main = (group.column(c).to_numpy() for c in ("key", "times", "main"))
-            units, known = matrix(group.column("unit")), group.column("ties").combine_chunks()
-            others = known.values.to_numpy()[known.offsets[0].as_py():known.offsets[-1].as_py()]
-            sizes = np.diff(known.offsets.to_numpy())
-            place = np.minimum(np.searchsorted(keys, others), len(keys) - 1)
-            place = np.where(keys[place] == others, place, -1)
-            graph = np.full((len(keys), max(int(sizes.max(initial=0)), 1)), -1)
-            graph[np.repeat(np.arange(len(keys)), sizes), np.arange(len(others)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = place
-            start = int((units @ units.mean(0)).argmax())
-            yield from linked(keys, times, main, graph, units, start)
-
-    def linked(keys, times, main, graph, units, start) -> Iterator[pa.RecordBatch]:
-        """Links inside the shard as a sum for each vector and one tie of its component; others one by one."""
-        n, pairs = len(keys), []
-        for query in np.flatnonzero(main):
-            found, values = search(graph, units, query, start, least)
-            found = found[(values >= least) & (found != query)]
-            pairs.append(np.minimum(found, query) * n + np.maximum(found, query))
-        pairs = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, int)
-        a, b = pairs // n, pairs % n
-        own = main[a] & main[b]
-        links = np.bincount(a[own], times[b[own]], n) + np.bincount(b[own], times[a[own]], n)
-        root, before = np.arange(n), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            near = np.minimum(root[a[own]], root[b[own]])
-            np.minimum.at(root, a[own], near)
-            np.minimum.at(root, b[own], near)
-            root = root[root]
-        a, b = a[~own], b[~own]
-        some = np.flatnonzero(links)
-        yield pa.RecordBatch.from_pydict({
-            "key": np.concatenate([keys[some], keys[a], keys[b]]),
-            "other": np.concatenate([keys[root[some]], keys[b], keys[a]]),
-            "links": np.concatenate([links[some].astype(int), -times[b], -times[a]])}, kinds["key long, other long, links long"])
-
-    found = saved(ready.mapInArrow(walk, "key long, other long, links long"), "vector-links")
-    across = found.where("links < 0").distinct().select("key", (-F.col("links")).alias("links"))
-    counts = found.where("links > 0").select("key", "links").union(across).groupBy("key").agg(F.sum("links").alias("links"))
+    # members of a shard come before its visitors
+    dealt = (shard_members(distinct, least).repartition("shard")
+             .sortWithinPartitions("shard", F.col("home") != F.col("shard"), "home"))
+    kind = "key long, other long, links long"
+    fields = arrow_schema(kind)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, parts in itertools.groupby(pieces(batches, "shard"), lambda rows: rows.column("shard")[0].as_py()):
+            members, shard = [], None
+            for rows in parts:
+                own = int((rows.column("home").to_numpy() == name).sum())
+                if own:
+                    members.append(rows.slice(0, own))
+                if own < rows.num_rows and members:
+                    shard = shard or Shard(pa.Table.from_batches(members), least)
+                    for found in shard.visited(rows.slice(own)):
+                        yield pa.RecordBatch.from_pydict(found, fields)
+            if members:
+                yield pa.RecordBatch.from_pydict((shard or Shard(pa.Table.from_batches(members), least)).linked(), fields)
+
+    found = saved(dealt.mapInArrow(compare, kind), "vector-links")
+    counts = found.groupBy("key").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("key", "other")).withColumnRenamed("node", "key")
     known = (rows.where("key is not null").select("vec_id", "key").join(distinct.select("key", "times"), "key")
              .join(counts, "key", "left").join(roots, "key", "left")

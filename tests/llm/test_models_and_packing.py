@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -76,6 +77,35 @@ def test_vectors_link_as_brute_force(spark):
     assert len(got) == 605 and not got[604]["kept"]
 
 
+def table_of(spark, points):
+    points = points.astype(np.float32)
+    lists = pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1]).cast(pa.list_(pa.float32()))
+    return spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": lists, "label": np.zeros(len(points), int)}))
+
+
+def test_large_tight_group_is_linked_as_a_whole(spark):
+    rng = np.random.default_rng(6)
+    noise = rng.normal(size=(12_000, 64))
+    table = table_of(spark, np.eye(64)[0] + 0.204 * noise / np.linalg.norm(noise, axis=1, keepdims=True))
+    found = vectors.link_vectors(table).cache()
+    assert vectors.audit_recall(table, found) >= 0.99
+    assert found.where("kept").count() == 1
+
+
+def test_lone_pairs_are_linked_among_many_pivots(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PER_PIVOT", 40)
+    rng = np.random.default_rng(7)
+    one, turn = rng.normal(size=(2, 10_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (turn * one).sum(1, keepdims=True) * one
+    turn /= np.linalg.norm(turn, axis=1, keepdims=True)
+    table = table_of(spark, np.concatenate([one, 0.94 * one + np.sqrt(1 - 0.94 ** 2) * turn]))
+    found = vectors.link_vectors(table).cache()
+    assert found.agg({"n_links": "max"}).first()[0] == 1
+    assert found.where("n_links = 1").count() >= 0.95 * 20_000
+    assert found.where("kept").count() == 20_000 - found.where("n_links = 1").count() / 2
+
+
 def test_languages_on_held_out_texts(spark):
     rng = np.random.default_rng(4)
     alphabets = {"aa": "abcde", "bb": "cdefg", "cc": "efghi"}  # made-up languages
