@@ -38,6 +38,13 @@ NOTICES = [
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
+# headers of source files name the version after the publisher, "either" where later versions may be chosen
+NOTICES += [
+    (label, header, header)
+    for label, name, version in [("agpl-3", "gnu affero general", 3), ("gpl-2", "gnu general", 2), ("gpl-3", "gnu general", 3)]
+    for header in [f"{name} public license as published by the free software foundation {choice}version {version}"
+                   for choice in ("", "either ")]
+]
 #: Share of a notice's words that must stand at their places.
 LEAST_SHARE = 0.8
 

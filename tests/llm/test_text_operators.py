@@ -111,6 +111,27 @@ def test_licence_notices(spark):
         (6, 3, 1, 0, 0, "cc-by-nc", "cc-by-nc"), (None, 0, 0, None, None, "", "")])
 
 
+@pytest.mark.parametrize(("name", "version", "label"), [
+    ("GNU General Public License", 2, "gpl-2"), ("GNU General Public License", 3, "gpl-3"),
+    ("GNU Affero General Public License", 3, "agpl-3"), ("GNU Lesser General Public License", 3, "lgpl")])
+def test_licence_headers_of_source_files(spark, name, version, label):
+    header = f""" * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the {name} as published by
+ * the Free Software Foundation, either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * {name} for more details.
+ *
+ * You should have received a copy of the {name}
+ * along with this program.  If not, see <https://www.gnu.org/licenses/>."""
+    only = header.replace("either ", "").replace(" of the License, or\n * (at your option) any later version", "")
+    docs = spark.createDataFrame([(1, header), (2, only)], "doc_id long, text string")
+    assert [(r["labels"], r["base_labels"], r["n_base"]) for r in licences.scan_licences(docs).collect()] == [(label, "", 0)] * 2
+
+
 def test_shards_are_contiguous_and_balanced(documents, texts):
     rows = sorted(shards.assign_shards(documents, 4).collect(), key=lambda r: r["doc_id"])
     assert [r["size"] for r in rows] == [len((t or "").encode()) + 1 for t in texts]
