@@ -13,14 +13,23 @@ Segments without any shingle would bring unrelated sets together.  So there are
 a few segments more than needed, and a set with no more empty ones than that
 leaves them out: a similar set still agrees with it in one that holds something.
 
-Candidates are gathered into groups, and inside a group shingles are compared
-exactly.  Groups too large for a task are cut into tiles that are compared
-pair by pair.  Links are never listed: a group only returns which sets hang
-together.
+Candidates are checked before they are grouped, or chance meetings would chain
+unrelated sets together.  Every set has a sketch: how many of its shingles fall
+into each of a number of cells.  Sketches differ by no more than the sets do, so
+a pair whose sketches are too far apart is dropped for certain.  An entry with a
+few sets gives all its pairs.  In one with many, each set is compared with one of
+them, the hub.  What may be linked with the hub, or with a set close to it, is
+kept with the hub; what is not close goes on without it and elects another, and
+after that the sketches of those left are compared with each other.
+
+Inside the groups that are left, shingles are compared exactly.  Groups too
+large for a task are cut into tiles that are compared pair by pair.  Links are
+never listed: a group only returns which sets hang together.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +43,15 @@ from busdensity.operators.components import connected_components
 
 #: Shingles of one tile: 8 bytes each, and a few times that while comparing.
 TILE = 3_000_000
+#: Cells of a sketch.
+CELLS = 128
+#: Most sets of one entry that are compared with each other and not with a hub: at first, when
+#: whole groups of near copies share many entries, and once such groups have found their hub.
+FEW, FEW_LEFT = 8, 64
+#: Hubs that the sets of one entry elect before those left, which are hardly alike, are compared in blocks.
+ELECTIONS = 2
+#: Sketches of one block.
+SKETCHES = 2048
 #: Chance that unrelated sets agree on what one shingle's place in a segment holds.
 CHANCE = 0.02
 
@@ -124,15 +142,21 @@ def set_key(values: np.ndarray) -> int:
     return int(mix(np.array([mix(values).sum(dtype=np.uint64) + np.uint64(len(values))], np.uint64)).view(np.int64)[0]) if len(values) else 0
 
 
-def with_set_keys(docs: DataFrame, n: int, text: bool = False) -> DataFrame:
-    """doc_id, n_shingles and set_key of every row, with its text if asked for."""
+def sketch(values: np.ndarray) -> bytes:
+    """How many shingles fall into each cell, 255 at most."""
+    return np.bincount((values >> np.uint64(57)).view(np.int64), minlength=CELLS).clip(max=255).astype(np.uint8).tobytes()
+
+
+def with_set_keys(docs: DataFrame, n: int) -> DataFrame:
+    """doc_id, n_shingles, set_key, sketch and text_hash of every row."""
     def step(batch: pa.RecordBatch):
-        sets = [(len(s), set_key(s)) for s in text_sets(batch, n)]
-        yield {"doc_id": batch.column("doc_id"), "n_shingles": [x[0] for x in sets], "set_key": [x[1] for x in sets],
-               "text": batch.column("text").cast(pa.string())}
+        sets = [(len(s), set_key(s), sketch(s)) for s in text_sets(batch, n)]
+        sizes, keys, sketches = zip(*sets, strict=True) if sets else ([], [], [])
+        yield {"doc_id": batch.column("doc_id"), "n_shingles": list(sizes), "set_key": list(keys),
+               "sketch": list(sketches), "text_hash": batch.column("text_hash")}
 
-    schema = "doc_id long, n_shingles long, set_key long" + ", text string" * text
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(*by_batch(step, schema))
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        *by_batch(step, "doc_id long, n_shingles long, set_key long, sketch binary, text_hash long"))
 
 
 def segment_entries(docs: DataFrame, n: int, num: int, den: int, sets: int) -> DataFrame:
@@ -194,26 +218,134 @@ def linked_sets(sets: list[np.ndarray], num: int, den: int) -> np.ndarray:
     return root
 
 
+def meetings(entries: DataFrame, most: int = FEW) -> DataFrame:
+    """What shares an entry: (null, one, two) for pairs of few sets, (entry, one, null) for each of many."""
+    def report(entry: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
+        size = np.repeat(np.diff(np.append(first, len(entry))), np.diff(np.append(first, len(entry))))
+        few = (size > 1) & (size <= most)
+        e, k = entry[few], key[few]
+        pairs = [np.stack([k[:-d], k[d:]], 1)[e[d:] == e[:-d]] for d in range(1, min(most, len(k)))]
+        pairs = np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
+        many = size > most
+        shared, own = np.concatenate([np.zeros(len(pairs), np.int64), entry[many]]), np.concatenate([pairs[:, 0], key[many]])
+        other, paired = np.concatenate([pairs[:, 1], key[many]]), np.arange(len(own)) < len(pairs)
+        return pa.RecordBatch.from_pydict({"entry": pa.array(shared, mask=paired), "one": pa.array(own),
+                                           "two": pa.array(other, mask=~paired)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entry, key = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in filter(len, batches):
+            entry = np.concatenate([entry, batch.column("entry").to_numpy()])
+            key = np.concatenate([key, batch.column("set_key").to_numpy()])
+            new = np.concatenate([[True], (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])])
+            entry, key = entry[new], key[new]
+            # the last entry may go on in the next batch: all of it is kept, or its end if it is long
+            cut = int(np.searchsorted(entry, entry[-1]))
+            if len(entry) - cut <= 3 * most:
+                yield report(entry[:cut], key[:cut])
+            else:
+                yield report(entry[:-most - 1], key[:-most - 1])
+                cut = len(entry) - most - 1
+            entry, key = entry[cut:], key[cut:]
+        if len(entry):
+            yield report(entry, key)
+
+    return (entries.repartition("entry").sortWithinPartitions("entry", "set_key")
+            .mapInArrow(run, "entry long, one long, two long"))
+
+
+def sketched_pairs(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """``pairs`` (one, two) with ``close``, if they may be linked, and ``near``, if a set close to one of them may."""
+    def step(batch: pa.RecordBatch):
+        def sketches(name: str) -> np.ndarray:
+            column = batch.column(name)
+            return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+
+        apart = np.abs(sketches("sketch") - sketches("sketch2")).sum(1, dtype=np.int64)
+        a, b = batch.column("n_shingles").to_numpy(), batch.column("n_shingles2").to_numpy()
+        yield {"one": batch.column("one"), "two": batch.column("two"),
+               "close": apart * (den + num) <= (den - num) * (a + b),
+               "near": apart * (den + num) * num <= (den - num) * (num * (a + b) + 2 * den * np.minimum(a, b))}
+
+    two = sets.select(F.col("set_key").alias("two"), F.col("n_shingles").alias("n_shingles2"), F.col("sketch").alias("sketch2"))
+    joined = attach(attach(pairs, sets.withColumnRenamed("set_key", "one"), "one"), two, "two")
+    return joined.mapInArrow(*by_batch(step, "one long, two long, close boolean, near boolean"))
+
+
+def in_blocks(members: DataFrame, group: str, key: str, size: str, bound: int) -> DataFrame:
+    """``members`` with ``tile``, so that every two members of a group meet in one tile at least.
+
+    A group whose ``size`` adds up to ``bound`` or less is one tile.  A larger
+    one is cut into blocks of half of that, and every two blocks make a tile.
+    """
+    totals = saved(members.groupBy(group).agg(F.ceil(F.sum(size) / F.lit(bound / 2)).alias("blocks")), "blocks")
+    cut = (attach(members, totals, group)
+           .withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
+           .withColumn("mine", F.pmod(F.xxhash64(key), "blocks")))
+    tile = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                       lambda other: F.xxhash64(group, F.least("mine", other), F.greatest("mine", other)))
+    return cut.withColumn("tile", F.explode(tile)).drop("blocks", "mine")
+
+
+def compared_sketches(crowd: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs (one, two) that link what may be linked among the sets (entry, set_key) of each entry."""
+    def hang_together(sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        label = np.arange(len(sizes))
+        for start in range(0, len(sizes), 32):
+            rows = slice(start, start + 32)
+            apart = (np.maximum(sketches[rows, None], sketches) - np.minimum(sketches[rows, None], sketches)).sum(2, dtype=np.int64)
+            for k, close in enumerate(apart * (den + num) <= (den - num) * (sizes[rows, None] + sizes), start):
+                met = np.unique(label[close])
+                if len(met) > 1:
+                    label[np.isin(label, met)] = met[0]
+        return label
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, "tile"):
+            keys = group.column("set_key").to_numpy()
+            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, CELLS)
+            label = hang_together(sketches, group.column("n_shingles").to_numpy())
+            moved = label != np.arange(len(label))
+            yield pa.RecordBatch.from_pydict({"one": keys[moved], "two": keys[label[moved]]})
+
+    dealt = in_blocks(crowd.withColumn("n", F.lit(1)), "entry", "set_key", "n", 2 * SKETCHES).select("set_key", "tile")
+    return (attach(dealt, sets, "set_key").repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(run, "one long, two long"))
+
+
+def candidate_pairs(entries: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs (one, two) through which all sets that may be linked hang together."""
+    found, kept = saved(meetings(entries), "meetings"), []
+    for election in range(ELECTIONS + 1):
+        pairs = found.where("two is not null").select("one", "two").distinct()
+        kept.append(saved(sketched_pairs(pairs, sets, num, den).where("close").select("one", "two"), "close-pairs"))
+        crowd = found.where("two is null").select("entry", F.col("one").alias("set_key"))
+        if crowd.isEmpty():
+            break
+        if election == ELECTIONS:
+            kept.append(saved(compared_sketches(crowd, sets, num, den), "close-pairs"))
+            break
+        hubs = saved(crowd.groupBy("entry").agg(F.min("set_key").alias("two")), "hubs")
+        crowd = saved(attach(crowd, hubs, "entry").where("set_key <> two").withColumnRenamed("set_key", "one"), "crowd")
+        stars = saved(sketched_pairs(crowd.select("one", "two").distinct(), sets, num, den), "stars")
+        kept.append(stars.where("near").select("one", "two"))
+        left = crowd.join(stars.where("not close").select("one", "two"), ["one", "two"])
+        found = saved(meetings(left.select("entry", F.col("one").alias("set_key")), FEW_LEFT), "meetings")
+    return functools.reduce(DataFrame.union, kept)
+
+
 def near_duplicate_sets(docs: DataFrame, keys: DataFrame, n: int, num: int, den: int) -> DataFrame:
     """(node, root) for every distinct shingle set that is linked with another one."""
-    sizes = keys.where("n_shingles > 0").groupBy("set_key").agg(F.max("n_shingles").alias("n_shingles"))
-    entries = segment_entries(docs, n, num, den, sizes.count())
-    least = F.min("set_key").over(_by("entry"))
-    meetings = entries.withColumn("hub", least).where("hub <> set_key").select("set_key", "hub").distinct()
-    candidates = saved(connected_components(meetings), "candidates")
-    # tiles: a group within the bound is one, a larger one is cut into blocks that meet pair by pair
-    weight = F.sum("n_shingles").over(_by("root"))
-    blocks = (candidates.join(sizes, candidates["node"] == sizes["set_key"])
-              .select("set_key", "root", F.ceil(weight / F.lit(TILE // 2)).alias("blocks"))
-              .withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
-              .withColumn("mine", F.pmod(F.xxhash64("set_key"), "blocks")))
-    tiles = saved(blocks.select(
-        "set_key", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
-            "root", F.least("mine", other), F.greatest("mine", other)))).alias("tile"), "blocks"), "tiles")
-    texts = with_set_keys(docs, n, text=True).select("set_key", "text")
-    wanted = tiles.select("set_key").distinct()
-    texts = attach(texts, wanted, "set_key").dropDuplicates(["set_key"])
-    dealt = texts.join(tiles.select("set_key", "tile"), "set_key").repartition("tile").sortWithinPartitions("tile")
+    sets = saved(keys.where("n_shingles > 0").groupBy("set_key").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("text_hash").alias("text_hash"), F.max("sketch").alias("sketch")), "sets")
+    entries = segment_entries(docs, n, num, den, sets.count())
+    candidates = saved(connected_components(candidate_pairs(entries, sets.drop("text_hash"), num, den)), "candidates")
+    members = attach(sets.drop("sketch"), candidates.withColumnRenamed("node", "set_key"), "set_key")
+    tiles = saved(in_blocks(members, "root", "set_key", "n_shingles", TILE).select("text_hash", "set_key", "tile"), "tiles")
+    wanted = saved(tiles.select("text_hash").distinct(), "wanted")
+    texts = attach(docs.select("text", F.xxhash64("text").alias("text_hash")), wanted, "text_hash").dropDuplicates(["text_hash"])
+    dealt = texts.join(tiles, "text_hash").repartition("tile").sortWithinPartitions("tile")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, roots = [], []
@@ -229,11 +361,6 @@ def near_duplicate_sets(docs: DataFrame, keys: DataFrame, n: int, num: int, den:
     return connected_components(dealt.mapInArrow(compare, "node long, root long"))
 
 
-def _by(column: str):
-    from pyspark.sql.window import Window
-    return Window.partitionBy(column)
-
-
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, num: int = 4, den: int = 5) -> DataFrame:
     """Group every document with those whose shingle sets are similar, directly or through others.
 

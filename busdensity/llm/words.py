@@ -68,6 +68,16 @@ def text_runs(offsets: np.ndarray, size: int = 4 * BLOCK) -> Iterator[tuple[int,
         at = end
 
 
+def word_end(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray, at: int) -> int:
+    """Where the word that reaches ``at`` ends: at the next gap or the end of its text."""
+    stop = int(offsets[np.searchsorted(offsets, at)])
+    for start in range(at, stop, BLOCK):
+        blank = np.flatnonzero(gaps[data[start:min(start + BLOCK, stop)]])
+        if len(blank):
+            return start + int(blank[0])
+    return stop
+
+
 def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES, fold: bool = False):
     """(hashes, starts, ends, first) of the words in consecutive texts.
 
@@ -82,11 +92,7 @@ def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES, fold
             inner = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, end, "right")]
             blanks = np.flatnonzero(gaps[data[at:end]])
             cut = max(int(inner[-1]) if len(inner) else at, at + int(blanks[-1]) + 1 if len(blanks) else at)
-            if cut == at:  # one word longer than a block
-                while end < stop and not gaps[data[end]] and end not in offsets:
-                    end += 1
-            else:
-                end = cut
+            end = cut if cut > at else word_end(data, offsets, gaps, end)
         block = data[at:end]
         inside = ~gaps[block]
         begins, finishes = inside.copy(), inside.copy()
