@@ -27,13 +27,17 @@ def _unfolded(found: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language, which ``lang`` then names; null texts and texts without letters go."""
+    """Documents in a known language; null texts and texts without letters go.  A missing ``lang`` is filled in, a given one stays."""
     found = languages.identify_languages(_folded(docs), languages.fit(docs), "rest")
-    return _unfolded(found.where(F.col("lang_pred") != languages.UNKNOWN), docs, lang="lang_pred")
+    named = found.where(F.col("lang_pred") != languages.UNKNOWN).withColumn("named", F.coalesce("rest.lang", "lang_pred"))
+    return _unfolded(named, docs, lang="named")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies: five-word shingles, a similarity of 0.8 or more."""
+    """The first document of each group of near copies: five-word shingles, a similarity of 0.8 or more.
+
+    Texts that are null or without words have no copies, so they all stay.
+    """
     known = identified(_folded(docs), "rest")
     groups = set_join.near_duplicate_groups(known.select(F.col("doc").alias("doc_id"), "text"), 5, 4, 5)
     copies = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("doc")), "near-copies")
@@ -43,12 +47,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of fifty words that stand earlier in the corpus; emptied ones go."""
     left = passages.remove_repeated_passages(_folded(docs), 50, "rest").where("n_removed = 0 or n_removed < n_words")
+    if "n_chars" not in docs.columns:
+        return _unfolded(left, docs, text="text")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
     return _unfolded(left.withColumn("chars", length.cast(docs.schema["n_chars"].dataType)), docs, text="text", n_chars="chars")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item; null and empty texts contain none."""
     known = identified(_folded(docs), "rest")
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = benchmarks.contained_items(known.select(F.col("doc").alias("doc_id"), "text"), items)
@@ -57,7 +63,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of the documents and its place in a sequence of 2048 tokens."""
+    """Every piece of the documents and its place in a sequence of 2048 tokens; a null or empty text is its end mark alone."""
     return packing.pack_documents(docs, training_vocabulary())
 
 
