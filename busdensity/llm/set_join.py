@@ -37,17 +37,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busdensity.llm.tables import attach, by_batch, groups, saved
+from busdensity.llm import tables
+from busdensity.llm.tables import by_batch, groups, saved
 from busdensity.llm.words import BASE, mix, shingles, text_runs, utf8, words
 from busdensity.operators.components import connected_components
 
 #: Shingles of one tile: 8 bytes each, and a few times that while comparing.
 TILE = 3_000_000
-#: Cells of a sketch.
-CELLS = 128
+#: Least number of cells of a sketch, and how many shingles may come to one cell.
+CELLS, PER_CELL = 128, 2.5
 #: Most sets of one entry that are compared with each other and not with a hub: at first, when
 #: whole groups of near copies share many entries, and once such groups have found their hub.
-FEW, FEW_LEFT = 8, 64
+FEW, FEW_LEFT = 8, 16
 #: Hubs that the sets of one entry elect before those left, which are hardly alike, are compared in blocks.
 ELECTIONS = 2
 #: Sketches of one block.
@@ -55,6 +56,9 @@ SKETCHES = 2048
 #: Chance that unrelated sets agree on what one shingle's place in a segment holds.
 CHANCE = 0.02
 
+#: Many joins follow each other here, and the driver keeps what they ship for a while: only small tables are shipped.
+attach = functools.partial(tables.attach, most=4 << 20)
+
 
 def size_bands(largest: int, num: int, den: int) -> np.ndarray:
     """First size of each band; sets of similarity num/den lie at most one band apart."""
@@ -143,8 +147,16 @@ def set_key(values: np.ndarray) -> int:
 
 
 def sketch(values: np.ndarray) -> bytes:
-    """How many shingles fall into each cell, 255 at most."""
-    return np.bincount((values >> np.uint64(57)).view(np.int64), minlength=CELLS).clip(max=255).astype(np.uint8).tobytes()
+    """How many shingles fall into each cell, 255 at most; the number of cells follows the size, by powers of two."""
+    bits = int(np.ceil(np.log2(max(CELLS, len(values) / PER_CELL))))
+    return np.bincount((values >> np.uint64(64 - bits)).view(np.int64), minlength=1 << bits).clip(max=255).astype(np.uint8).tobytes()
+
+
+def of_equal_length(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows, those with more cells folded to the fewest."""
+    cells = min(map(len, sketches), default=CELLS)
+    rows = [np.frombuffer(x, np.uint8) for x in sketches]
+    return np.array([x if len(x) == cells else x.reshape(cells, -1).sum(1) for x in rows], np.int32).reshape(-1, cells)
 
 
 def with_set_keys(docs: DataFrame, n: int) -> DataFrame:
@@ -258,11 +270,14 @@ def meetings(entries: DataFrame, most: int = FEW) -> DataFrame:
 def sketched_pairs(pairs: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     """``pairs`` (one, two) with ``close``, if they may be linked, and ``near``, if a set close to one of them may."""
     def step(batch: pa.RecordBatch):
-        def sketches(name: str) -> np.ndarray:
-            column = batch.column(name)
-            return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-
-        apart = np.abs(sketches("sketch") - sketches("sketch2")).sum(1, dtype=np.int64)
+        one, two = batch.column("sketch").to_pylist(), batch.column("sketch2").to_pylist()
+        apart = np.zeros(len(one), np.int64)
+        fewest = np.array([min(len(x), len(y)) for x, y in zip(one, two, strict=True)], np.int64)
+        for cells in np.unique(fewest):
+            rows = np.flatnonzero(fewest == cells)
+            for at in np.array_split(rows, 1 + len(rows) * cells // (1 << 22)):
+                both = of_equal_length([one[k] for k in at] + [two[k] for k in at])
+                apart[at] = np.abs(both[:len(at)] - both[len(at):]).sum(1)
         a, b = batch.column("n_shingles").to_numpy(), batch.column("n_shingles2").to_numpy()
         yield {"one": batch.column("one"), "two": batch.column("two"),
                "close": apart * (den + num) <= (den - num) * (a + b),
@@ -291,10 +306,10 @@ def in_blocks(members: DataFrame, group: str, key: str, size: str, bound: int) -
 def compared_sketches(crowd: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
     """Pairs (one, two) that link what may be linked among the sets (entry, set_key) of each entry."""
     def hang_together(sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        label = np.arange(len(sizes))
-        for start in range(0, len(sizes), 32):
-            rows = slice(start, start + 32)
-            apart = (np.maximum(sketches[rows, None], sketches) - np.minimum(sketches[rows, None], sketches)).sum(2, dtype=np.int64)
+        label, step = np.arange(len(sizes)), 1 + (1 << 22) // sketches.size
+        for start in range(0, len(sizes), step):
+            rows = slice(start, start + step)
+            apart = np.abs(sketches[rows, None] - sketches).sum(2)
             for k, close in enumerate(apart * (den + num) <= (den - num) * (sizes[rows, None] + sizes), start):
                 met = np.unique(label[close])
                 if len(met) > 1:
@@ -304,8 +319,7 @@ def compared_sketches(crowd: DataFrame, sets: DataFrame, num: int, den: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "tile"):
             keys = group.column("set_key").to_numpy()
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, CELLS)
-            label = hang_together(sketches, group.column("n_shingles").to_numpy())
+            label = hang_together(of_equal_length(group.column("sketch").to_pylist()), group.column("n_shingles").to_numpy())
             moved = label != np.arange(len(label))
             yield pa.RecordBatch.from_pydict({"one": keys[moved], "two": keys[label[moved]]})
 

@@ -28,10 +28,10 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def attach(rows: DataFrame, marks: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def attach(rows: DataFrame, marks: DataFrame, on: str, how: str = "inner", most: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join ``marks`` (one row per key) to ``rows``; ``marks`` should be a saved table.
 
-    Its values are measured first.  Up to ``MAX_BROADCAST_BYTES`` the marks go
+    Its values are measured first.  Up to ``most`` bytes the marks go
     to every task and the rows stay where they are; beyond that both sides are
     shuffled by the key.
     """
@@ -42,7 +42,7 @@ def attach(rows: DataFrame, marks: DataFrame, on: str, how: str = "inner") -> Da
 
     width = sum((bytes_of(c, kind) for c, kind in marks.dtypes), F.lit(0))
     size = marks.agg(F.sum(width)).first()[0] or 0
-    return rows.join(F.broadcast(marks) if size <= MAX_BROADCAST_BYTES else marks, on, how)
+    return rows.join(F.broadcast(marks) if size <= most else marks, on, how)
 
 
 def identified(docs: DataFrame, *keep: str) -> DataFrame:
