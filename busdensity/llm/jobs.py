@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busdensity.llm import benchmarks, byte_runs, chat, languages, licences, packing, passages, set_join, shards, vectors
+from busdensity.llm import (benchmarks, byte_runs, chat, languages, licences, manifest, packing, passages, phrases, records,
+                            set_join, shards, vectors)
 from busdensity.llm.tokens import read_vocabulary
+from busdensity.session import new_run_folder
 
 #: The vocabulary file in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -83,3 +86,20 @@ def without_earlier_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once strings of fifty bytes seen in earlier ones are removed."""
     left = byte_runs.remove_earlier_bytes(_table(spark, folder, "documents"), length=50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def characteristic_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.characteristic_phrases(_table(spark, folder, "documents"))
+
+
+def checked_copies(docs: DataFrame) -> DataFrame:
+    """A manifest of documents, checked against the text in the column ``received``."""
+    return manifest.documents_with_proofs(docs, "received")
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as files of token records, and what is read back from these."""
+    out = new_run_folder(spark, "token-records")
+    index = records.write_records(_table(spark, folder, "documents"), training_vocabulary(), out)
+    return records.read_records(index, out, zlib.crc32).withColumnRenamed("ids", "ids_crc32")
