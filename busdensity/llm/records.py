@@ -2,7 +2,8 @@
 
 A record is its length (8 bytes), a masked checksum of these (4), the payload and
 a masked checksum of it (4), all little-endian.  The payload is a document's id,
-a byte that tells whether it has one, and its token ids of 4 bytes each.  Masked
+a byte that tells whether it has one, the width of its token ids in bytes and the
+ids: of 2 bytes each where all fit, else of 4.  Masked
 checksums are turned and shifted, so that a checksum of data that hold checksums
 stays sound.  The index has a row for every record, with its file and place, so
 records can be read in any order and in any number of tasks.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from busdensity.llm.tables import arrow_schema
 from busdensity.llm.tokens import Encoder
 
-HEADER, FOOTER, KEY = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<q?")
+HEADER, FOOTER, KEY = struct.Struct("<QI"), struct.Struct("<I"), struct.Struct("<q?B")
 INDEX = "file string, part long, record long, offset long, size long, doc_id long, ids_before long, n_tokens long"
 #: Bytes between two wanted records of a file that are read along instead of asked for apart, and most read at once.
 GAP, READ = 1 << 16, 16 << 20
@@ -58,15 +59,16 @@ def unframed(data: memoryview, at: int) -> memoryview:
     return payload
 
 
-def sequence_record(doc_id: int | None, ids: bytes) -> bytes:
-    return framed(KEY.pack(doc_id or 0, doc_id is not None) + ids)
+def sequence_record(doc_id: int | None, ids: np.ndarray) -> bytes:
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return framed(KEY.pack(doc_id or 0, doc_id is not None, width) + ids.astype(f"<u{width}").tobytes())
 
 
 def sequence_of(data: memoryview, at: int) -> tuple[int | None, np.ndarray]:
     """(doc_id, ids) of the record at ``at``."""
     payload = unframed(data, at)
-    doc_id, known = KEY.unpack_from(payload)
-    return doc_id if known else None, np.frombuffer(payload, "<u4", offset=KEY.size)
+    doc_id, known, width = KEY.unpack_from(payload)
+    return doc_id if known else None, np.frombuffer(payload, f"<u{width}", offset=KEY.size).astype("<u4")
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -102,12 +104,12 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end: int = 2) -
                 out = store.open_output_stream(f"{path}/{name}")
             rows = []
             for part, doc, text in zip(*(batch.column(c) for c in ("part", "doc_id", "text")), strict=True):
-                ids = encoder.encode(text.as_py() or "") + closing
+                ids = np.frombuffer(encoder.encode(text.as_py() or "") + closing, "<u4")
                 doc = doc.as_py()
                 data = sequence_record(doc, ids)
                 out.write(data)
-                rows.append((name, part.as_py(), record, offset, len(data), doc, before, len(ids) // 4))
-                offset, record, before = offset + len(data), record + 1, before + len(ids) // 4
+                rows.append((name, part.as_py(), record, offset, len(data), doc, before, len(ids)))
+                offset, record, before = offset + len(data), record + 1, before + len(ids)
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), fields, strict=True)], schema=fields)
         if out is not None:
             out.close()

@@ -178,6 +178,13 @@ def test_token_records_of_odd_rows(spark, odd_documents, vocabulary, scratch):
     assert records.read_records(nothing, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize("ids", [[], [0, 65535], [65536, 1]])
+@pytest.mark.parametrize("doc_id", [None, 0, -7])
+def test_sequence_records_keep_every_id(doc_id, ids):
+    found, read = records.sequence_of(memoryview(b"before" + records.sequence_record(doc_id, np.array(ids, "<u4"))), 6)
+    assert (found, read.tolist()) == (doc_id, ids)
+
+
 def test_damaged_records_are_noticed():
     data = records.framed(b"some ids")
     assert bytes(records.unframed(memoryview(data), 0)) == b"some ids"
