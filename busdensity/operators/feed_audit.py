@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busdensity.functions.times import wall_clock
+from busdensity.operators.enrich import successful_polls
 from busdensity.operators.joins import join_dimension
+from busdensity.operators.ranking import greatest_before, number_rows
 
 
 def poll_landing_audit(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -45,3 +48,24 @@ def repeated_predictions(arrivals: DataFrame, polls: DataFrame) -> DataFrame:
     known = polls.select("poll_id", "status")
     return join_dimension(copies, known, "poll_id", "left").select(
         "poll_id", "status", "rows", "distinct_rows", "repeated_rows")
+
+
+def publish_history(polls: DataFrame, arrivals: DataFrame, stops: DataFrame) -> DataFrame:
+    """The snapshots published when every poll is handled alone, the moment it lands.
+
+    A successful poll with rows is published unless a newer one landed before it.
+    ``stops`` are the area rows of every stop, as ``resolve_all_stops`` gives them.
+    Returns version (from 1), poll_id, published_at, pull_time and row_count, the
+    rows of the snapshot.  Predictions are counted by poll and stop before they
+    meet the stops, so neither a large poll nor a busy stop is moved whole.
+    """
+    areas = stops.groupBy("naptanId").agg(F.count(F.lit(1)).alias("areas"))
+    landed = arrivals.groupBy("poll_id", "naptanId").agg(F.count(F.lit(1)).alias("n"))
+    rows = (join_dimension(landed, areas, "naptanId", "left").groupBy("poll_id")
+            .agg(F.sum(F.col("n") * F.coalesce("areas", F.lit(0))).alias("row_count")))
+    handled = successful_polls(polls).join(rows, "poll_id").select("poll_id", "requested_at", "landed_at", "row_count")
+    order, own = [F.col("landed_at").asc(), F.col("poll_id").asc()], F.struct("requested_at", "poll_id")
+    seen = greatest_before(handled, order, own, "newest")
+    published = number_rows(seen.where(F.col("newest").isNull() | (own > F.col("newest"))).drop("newest"), order, "place")
+    return published.select((F.col("place") + 1).alias("version"), "poll_id", F.col("landed_at").alias("published_at"),
+                            wall_clock("requested_at").alias("pull_time"), "row_count")

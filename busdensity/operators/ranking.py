@@ -33,3 +33,22 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     return (local.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_part", "_local", "_offset"))
+
+
+def greatest_before(df: DataFrame, order: list[Column], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among all rows before each row in ``order``; null for the first.
+
+    Rows are dealt and cut as in ``number_rows``: a running maximum inside each
+    range of the order, and one value for each range before it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+              .withColumn("_value", value).checkpoint())
+    inside = F.max("_value").over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    # one row per range
+    earlier = F.max("_most").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = ranged.groupBy("_part").agg(F.max("_value").alias("_most")).select("_part", earlier.alias("_earlier"))
+    return (ranged.withColumn("_inside", inside).join(F.broadcast(parts), "_part")
+            .withColumn(name, F.greatest("_inside", "_earlier")).drop("_part", "_value", "_inside", "_earlier"))

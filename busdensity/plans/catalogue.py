@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from busdensity.operators import catalogue as cat
 from busdensity.operators import discovery as disc
+from busdensity.operators.live_lookup import ask_until_usable, recorded_service
 from busdensity.session import new_run_folder
 from busdensity.sources import published
 from busdensity.sources.stop_files import (append_catalogue_partition, append_flat_stops,
                                            read_flat_stops)
 from busdensity.sources.tables import (LandedTables, read_arrivals, read_catalogue_with_additions,
-                                       read_clustered_stops, read_messages, read_polls,
+                                       read_clustered_stops, read_lookup_service, read_messages, read_polls,
                                        read_stop_catalogue, read_stop_responses)
 
 
@@ -84,15 +85,15 @@ def busiest_station_name(arrivals: DataFrame) -> str | None:
     return None if row is None else row["stationName"]
 
 
-def arrivals_at_station(spark: SparkSession, root: str, station: str | None = None) -> DataFrame:
-    """All predictions for one station name (exact match) over the feed history.
+def arrivals_at_station(spark: SparkSession, root: str, station: str) -> DataFrame:
+    """All predictions for one station name (exact match) over the feed history."""
+    return read_arrivals(spark, LandedTables(root).arrivals).where(F.col("stationName") == F.lit(station))
 
-    Without ``station`` the busiest station of the feed is inspected.
-    """
-    arrivals = read_arrivals(spark, LandedTables(root).arrivals)
-    if station is None:
-        station = busiest_station_name(arrivals)
-    return arrivals.where(F.col("stationName") == F.lit(station))
+
+def arrivals_at_busiest_station(spark: SparkSession, root: str) -> DataFrame:
+    """All predictions for the station with the most of them."""
+    station = busiest_station_name(read_arrivals(spark, LandedTables(root).arrivals))
+    return arrivals_at_station(spark, root, station)
 
 
 def arrivals_by_vehicle(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -165,6 +166,30 @@ def discover_stops(spark: SparkSession, root: str) -> DataFrame:
     return run_discovery(spark, root, new_run_folder(spark, "catalogue-additions"))
 
 
+def run_live_discovery(spark: SparkSession, root: str, additions_root: str, ask: Callable[[DataFrame], DataFrame],
+                       at: dt.datetime | None = None) -> DataFrame:
+    """Ask a live service for every unknown stop until it answers; returns the outcome of each id.
+
+    Stored stops are appended under ``additions_root``, as ``run_discovery`` does.
+    The record of requests lies beside that folder; ``discovery_errors`` lists the
+    ids that were not stored.
+    """
+    t = LandedTables(root)
+    catalogue = read_catalogue_with_additions(spark, t.stop_catalogue, additions_root)
+    unknown = disc.lookup_candidates(read_arrivals(spark, t.arrivals), catalogue)
+    at = at or dt.datetime.now(dt.timezone.utc)
+    record = f"{additions_root.rstrip('/')}-requests/{at:%Y%m%dT%H%M%S%f}"
+    results = ask_until_usable(unknown, ask, record).checkpoint()
+    append_catalogue_partition(results.where("stored").select("naptanId", "commonName", "latitude", "longitude"), additions_root, at)
+    return results
+
+
+def live_stop_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Live discovery of every unknown stop, with the recorded service in the place of a live one."""
+    service = recorded_service(read_lookup_service(spark, LandedTables(root).lookup_service))
+    return run_live_discovery(spark, root, new_run_folder(spark, "catalogue-additions"), service)
+
+
 def discovery_errors(results: DataFrame) -> DataFrame:
     """Queued ids whose lookup was not stored."""
     return results.where(~F.col("stored"))

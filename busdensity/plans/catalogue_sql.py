@@ -152,3 +152,17 @@ SELECT naptanId, commonName, latitude, longitud AS longitude FROM stop_catalogue
 UNION ALL
 SELECT naptanId, commonName, latitude, longitude FROM ({DISCOVER_STOPS_SQL}) WHERE stored
 """
+
+LIVE_STOP_LOOKUP_SQL = f"""
+WITH unknown AS (
+    SELECT DISTINCT naptanId FROM arrivals
+    WHERE naptanId IS NOT NULL AND naptanId <> 'null' AND naptanId NOT IN (SELECT naptanId FROM stop_catalogue WHERE naptanId IS NOT NULL)),
+answers AS (
+    SELECT *, answer_id AS lookup_id, row_number() OVER (PARTITION BY naptanId ORDER BY answer_id) AS request FROM lookup_service),
+parsed AS ({PARSE_STOP_RESPONSES_SQL.replace('FROM stop_responses', 'FROM answers').replace('SELECT lookup_id,', 'SELECT request,', 1)}),
+used AS (
+    SELECT naptanId, coalesce(min(request) FILTER (WHERE ok), max(request)) AS requests FROM parsed GROUP BY naptanId)
+SELECT naptanId, coalesce(u.requests, 0) AS requests, p.status, coalesce(p.ok, false) AS stored, p.commonName, p.latitude, p.longitude
+FROM unknown LEFT JOIN used u USING (naptanId) LEFT JOIN parsed p USING (naptanId)
+WHERE u.requests IS NULL OR p.request = u.requests
+"""

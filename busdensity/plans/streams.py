@@ -22,6 +22,7 @@ from busdensity.sources.tables import (LandedTables, read_catalogue_with_additio
 from busdensity.streaming import density as density_stream
 from busdensity.streaming import discovery as discovery_stream
 from busdensity.streaming import messages as message_stream
+from busdensity.streaming import payloads as payload_stream
 from busdensity.streaming import snapshots as snapshot_stream
 
 
@@ -71,6 +72,15 @@ def stream_density(spark: SparkSession, root: str) -> DataFrame:
     return density_stream.read_density(spark, f"{folder}/density")
 
 
+def stream_payload_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous snapshot job over the raw landed answers; returns the published snapshot."""
+    folder = new_run_folder(spark, "payload-stream")
+    query = payload_stream.start_payload_stream(
+        spark, LandedTables(root).feed_payloads, stop_tables_loader(root), folder, trigger=None)
+    query.awaitTermination()
+    return published.read_snapshot(spark, payload_stream.PayloadFolders(folder).snapshots)
+
+
 def run_discovery_stream(spark: SparkSession, root: str, folder: str) -> None:
     """Continuous discovery over the landed feed, until no id is left waiting."""
     t = LandedTables(root)

@@ -122,3 +122,12 @@ FEED_PAYLOADS = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
+
+#: Recorded answers of the stop lookup service, to be given one after another.
+LOOKUP_SERVICE = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("naptanId", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("body", T.StringType()),
+])

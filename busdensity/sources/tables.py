@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,10 @@ class LandedTables:
     def feed_payloads(self) -> str:
         return self.path("feed_payloads")
 
+    @property
+    def lookup_service(self) -> str:
+        return self.path("lookup_service")
+
     @property
     def messages(self) -> str:
         return self.path("messages")
@@ -99,19 +103,22 @@ def read_feed_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_PAYLOADS).parquet(path).dropDuplicates(["payload_id"])
 
 
+def payload_predictions() -> Column:
+    """The predictions of a landed answer as an array; null unless all of its body is one JSON array."""
+    fields = ["vehicleId", "naptanId", "stationName", "lineId", "timestamp", "timeToStation"]
+    prediction = T.StructType([f for f in schemas.ARRIVALS.fields if f.name in fields])
+    return F.when(is_json_array("body"), F.filter(F.from_json("body", T.ArrayType(prediction)), lambda p: p.isNotNull()))
+
+
 def parse_feed_payloads(payloads: DataFrame) -> DataFrame:
     """Typed predictions of every landed answer, with the poll that each came from.
 
     An answer counts when all of it is one JSON array; see ``rejected_payloads``
     for the others.  Repeated predictions stay.
     """
-    fields = ["vehicleId", "naptanId", "stationName", "lineId", "timestamp", "timeToStation"]
-    prediction = T.StructType([f for f in schemas.ARRIVALS.fields if f.name in fields])
-    items = F.from_json("body", T.ArrayType(prediction))
-    return (payloads.where(is_json_array("body"))
-            .select("payload_id", "poll_id", "requested_at", F.explode(items).alias("p"))
-            .where(F.col("p").isNotNull())
-            .select("payload_id", "poll_id", "requested_at", *[F.col(f"p.{f}") for f in fields]))
+    return (payloads.select("payload_id", "poll_id", "requested_at", F.explode(payload_predictions()).alias("p"))
+            .select("payload_id", "poll_id", "requested_at", "p.vehicleId", "p.naptanId", "p.stationName", "p.lineId",
+                    "p.timestamp", "p.timeToStation"))
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
@@ -127,6 +134,10 @@ def read_stop_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.STOP_RESPONSES).parquet(path)
 
 
+def read_lookup_service(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.LOOKUP_SERVICE).parquet(path)
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGES).parquet(path)
 

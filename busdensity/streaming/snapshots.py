@@ -122,14 +122,8 @@ def stop_tables_version(spark: SparkSession, *tables: DataFrame) -> tuple:
     return tuple(stamp)
 
 
-def snapshot_batch_handler(folders: SnapshotFolders,
-                           load_stop_tables: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
-                           max_attempts: int = 5):
-    """The ``foreachBatch`` function of the snapshot stream.
-
-    The stop tables are read anew for every publishing micro-batch; their stop
-    resolution is recomputed only when the files behind them changed.
-    """
+def stop_resolver(load_stop_tables: Callable[[SparkSession], tuple[DataFrame, DataFrame]]) -> Callable[[SparkSession], DataFrame]:
+    """A function that resolves all stops of the stop tables, anew only when the files behind them changed."""
     resolved: dict[tuple, DataFrame] = {}
 
     def resolution_for(spark: SparkSession) -> DataFrame:
@@ -140,6 +134,19 @@ def snapshot_batch_handler(folders: SnapshotFolders,
             resolved[version] = enrich.resolve_all_stops(clustered, catalogue)
         return resolved[version]
 
+    return resolution_for
+
+
+def snapshot_batch_handler(folders: SnapshotFolders,
+                           load_stop_tables: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
+                           max_attempts: int = 5):
+    """The ``foreachBatch`` function of the snapshot stream.
+
+    The stop tables are read anew for every publishing micro-batch; their stop
+    resolution is recomputed only when the files behind them changed.
+    """
+    resolution_for = stop_resolver(load_stop_tables)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()

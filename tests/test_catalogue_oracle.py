@@ -17,7 +17,7 @@ CASES = [
     (jobs.unknown_stop_ids, sql.UNKNOWN_STOP_IDS_SQL, False),
     (jobs.stop_coverage, sql.STOP_COVERAGE_SQL, False),
     (jobs.table_row_counts, sql.TABLE_ROW_COUNTS_SQL, False),
-    (jobs.arrivals_at_station, sql.ARRIVALS_AT_STATION_SQL, False),
+    (jobs.arrivals_at_busiest_station, sql.ARRIVALS_AT_STATION_SQL, False),
     (jobs.arrivals_by_vehicle, sql.ARRIVALS_BY_VEHICLE_SQL, False),
     (jobs.parse_stop_responses, sql.PARSE_STOP_RESPONSES_SQL, False),
     (jobs.stop_lookup_queue, sql.STOP_LOOKUP_QUEUE_SQL, True),

@@ -10,6 +10,7 @@ from .oracle import assert_same_rows
 
 CASES = [
     (jobs.poll_landing_audit, sql.POLL_LANDING_AUDIT_SQL),
+    (jobs.snapshot_publish_history, sql.SNAPSHOT_PUBLISH_HISTORY_SQL),
     (jobs.repeated_predictions, sql.REPEATED_PREDICTIONS_SQL),
 ]
 

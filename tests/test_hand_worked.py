@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from busdensity.operators.feed_audit import publish_history
 from busdensity.plans import catalogue as catalogue_jobs
 from busdensity.plans import snapshot as jobs
 
@@ -104,3 +105,19 @@ def test_horizon_sweep_laws(spark, city):
         assert hs == list(range(hs[0], 21))
         assert all(counts[a] <= counts[b] for a, b in zip(hs, hs[1:]))
     assert by[3] == {15: 1, **{m: 1 for m in range(15, 21)}}
+
+
+def test_publish_history_of_late_empty_and_failed_polls(spark):
+    """Made up: poll 3 lands after the newer poll 4, 2 failed, 5 is empty, 6 and 7 were asked for at once, 8 has no known stop."""
+    def at(second):
+        return dt.datetime(2025, 7, 12, 12, 0, second, tzinfo=dt.timezone.utc)
+
+    polls = spark.createDataFrame([(1, at(1), at(2), 200), (2, at(3), at(4), 503), (4, at(7), at(8), 200), (3, at(5), at(9), 200), (5, at(10), at(11), 200),
+                                   (7, at(12), at(13), 200), (6, at(12), at(13), 200), (8, at(20), at(21), 200)],
+                                  "poll_id long, requested_at timestamp, landed_at timestamp, status int")
+    arrivals = spark.createDataFrame([(1, "A"), (1, "A"), (1, "null"), (1, None), (2, "A"), (3, "A"), (4, "B"), (6, "B"), (7, "A"), (8, "?")],
+                                     "poll_id long, naptanId string")
+    stops = spark.createDataFrame([("A",), ("B",), ("B",)], "naptanId string")
+    got = publish_history(polls, arrivals, stops).orderBy("version").collect()
+    assert [(r["version"], r["poll_id"], r["row_count"]) for r in got] == [(1, 1, 2), (2, 4, 2), (3, 6, 2), (4, 7, 1), (5, 8, 0)]
+    assert got[0]["pull_time"] == dt.datetime(2025, 7, 12, 13, 0, 1)
