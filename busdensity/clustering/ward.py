@@ -7,13 +7,15 @@ below the threshold.
 
 Ward linkage is reducible, so merging every pair of mutual nearest clusters at
 once gives the same clusters as merging one cheapest pair at a time (ties
-aside).  Since a merge never costs less than the centroid distance, a pair
-costing under ``r`` has centroids closer than ``r`` and is found by a grid
-join with cells of side ``r``.  The bound starts small, where cells hold few
-clusters, and doubles up to the threshold; at each bound, rounds of
-mutual-nearest merges run until no pair costs less than it.  Each round is
-checkpointed.  Clusters are numbered from 0 in order of their lowest member
-naptanId, then latitude, then longitude.
+aside), and all merges under a bound can be made before any above it.  Bounds
+follow the density of what is left: each is the greatest, up to the threshold,
+at which clusters have few others to be compared with, and at least twice the
+one before.  A pair under the bound is found by a grid join.  Merging large
+clusters costs more than their distance, so their grids are finer: where both
+have at least 4^k members, a pair under ``r`` lies within ``r / 2^k``.  Together
+this keeps the pairs compared in line with the number of stops, however
+densely they stand.  Each round is written and read back.  Clusters are numbered
+from 0 in order of their lowest member naptanId, then latitude, then longitude.
 """
 
 from __future__ import annotations
@@ -29,11 +31,10 @@ from busdensity.operators.ranking import number_rows
 from busdensity.session import checkpoint_root, new_run_folder
 
 DEFAULT_THRESHOLD = 0.001
-# The first merge bound is the threshold divided by 2 ** STAGES.  Starting
-# at the threshold keeps the number of rounds (each a few Spark jobs) low; for
-# catalogues much denser than a city's stops, a few stages keep the grid cells
-# of the first rounds small.
-STAGES = 0
+# Clusters that share a grid cell with one, on average, up to which a bound is taken.
+CROWD = 100
+# Most times that the threshold is halved for the first bound: down to about a centimetre.
+MOST_HALVINGS = 20
 
 _OFFSETS_2D = list(product((-1, 0, 1), repeat=2))
 
@@ -42,36 +43,66 @@ def _cost(n1, n2, dx, dy):
     return F.sqrt(2.0 * n1 * n2 / (n1 + n2)) * F.sqrt(dx * dx + dy * dy)
 
 
+def _centres(clusters: DataFrame) -> DataFrame:
+    """(cid, n, x, y, size): centroids, and k for clusters of 4^k to 4^(k+1) - 1 members."""
+    return clusters.select("cid", "n", (F.col("sx") / F.col("n")).alias("x"), (F.col("sy") / F.col("n")).alias("y"),
+                           F.floor(F.log2("n") / 2).cast("int").alias("size"))
+
+
+def _cell(bound, grid) -> list:
+    """Cell of a centroid on the grid for pairs under ``bound`` whose smaller cluster has size ``grid``."""
+    side = bound * (1.0 + 1e-9) / F.pow(F.lit(2.0), grid)
+    return [F.floor(F.col(c) / side).cast("long").alias(g) for c, g in (("x", "gx"), ("y", "gy"))]
+
+
+def compared_pairs(clusters: DataFrame, bound: float) -> DataFrame:
+    """(cid, cid2, cost): every two clusters near enough to cost less than ``bound``, once, and some that cost more."""
+    centres = _centres(clusters)
+    larger = (centres.withColumn("grid", F.explode(F.sequence(F.lit(0), "size")))
+              .select("*", *_cell(F.lit(bound), F.col("grid"))))
+    smaller = centres.select(
+        F.col("cid").alias("cid2"), F.col("n").alias("n2"), F.col("x").alias("x2"), F.col("y").alias("y2"),
+        F.col("size").alias("grid"), *_cell(F.lit(bound), F.col("size")),
+        F.explode(F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in _OFFSETS_2D])).alias("o")).select(
+        "cid2", "n2", "x2", "y2", "grid",
+        (F.col("gx") + F.col("o")[0]).alias("gx"), (F.col("gy") + F.col("o")[1]).alias("gy"))
+    return (larger.join(smaller, ["grid", "gx", "gy"])
+            .where((F.col("size") > F.col("grid")) | (F.col("cid") < F.col("cid2")))
+            .select("cid", "cid2", _cost(F.col("n"), F.col("n2"), F.col("x") - F.col("x2"),
+                                         F.col("y") - F.col("y2")).alias("cost")))
+
+
 def _merge_round(clusters: DataFrame, bound: float) -> DataFrame:
     """Mutual nearest pairs (keep, gone) among clusters whose merge costs < ``bound``."""
-    cent = clusters.select(
-        "cid", "n", (F.col("sx") / F.col("n")).alias("x"), (F.col("sy") / F.col("n")).alias("y"))
-    cells = cent.select("*", F.floor(F.col("x") / bound).cast("long").alias("gx"),
-                        F.floor(F.col("y") / bound).cast("long").alias("gy"))
-    probes = cells.select(
-        F.col("cid").alias("cid2"), F.col("n").alias("n2"), F.col("x").alias("x2"),
-        F.col("y").alias("y2"),
-        F.explode(F.array(*[F.array(F.lit(a), F.lit(b)) for a, b in _OFFSETS_2D])).alias("o"),
-        "gx", "gy").select(
-        "cid2", "n2", "x2", "y2",
-        (F.col("gx") + F.col("o")[0]).alias("gx"), (F.col("gy") + F.col("o")[1]).alias("gy"))
-    pairs = (cells.join(probes, ["gx", "gy"])
-             .where(F.col("cid") != F.col("cid2"))
-             .select("cid", "cid2",
-                     _cost(F.col("n"), F.col("n2"), F.col("x") - F.col("x2"),
-                           F.col("y") - F.col("y2")).alias("cost"))
-             .where(F.col("cost") < F.lit(bound)))
-    nearest = (pairs.groupBy("cid")
-               .agg(F.min(F.struct("cost", "cid2")).alias("nn"))
-               .select("cid", F.col("nn.cid2").alias("nn")))
+    nearest = (compared_pairs(clusters, bound).where(F.col("cost") < F.lit(bound))
+               .select(F.explode(F.array(F.struct("cid", "cost", F.col("cid2").alias("nn")),
+                                         F.struct(F.col("cid2").alias("cid"), "cost", F.col("cid").alias("nn"))))
+                       .alias("p")).select("p.*")
+               .groupBy("cid").agg(F.min(F.struct("cost", "nn")).alias("best"))
+               .select("cid", F.col("best.nn").alias("nn")))
     back = nearest.select(F.col("cid").alias("nn"), F.col("nn").alias("nn_of_nn"))
     mutual = (nearest.join(back, "nn")
               .where((F.col("nn_of_nn") == F.col("cid")) & (F.col("cid") < F.col("nn"))))
     return mutual.select(F.col("cid").alias("keep"), F.col("nn").alias("gone"))
 
 
-def ward_points(points: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                stages: int = STAGES) -> DataFrame:
+def halvings_for(clusters: DataFrame, threshold: float, most: int = MOST_HALVINGS) -> int:
+    """How often to halve the threshold, ``most`` times at most, for a bound that leaves cells uncrowded."""
+    if most == 0:
+        return 0
+    met = (_centres(clusters)
+           .withColumn("halvings", F.explode(F.sequence(F.lit(0), F.lit(most))))
+           .withColumn("grid", F.explode(F.sequence(F.lit(0), "size")))
+           .select("halvings", "grid", "size", *_cell(F.lit(threshold) / F.pow(F.lit(2.0), "halvings"), F.col("grid")))
+           .groupBy("halvings", "grid", "gx", "gy")
+           .agg(F.count(F.lit(1)).alias("larger"), F.count_if(F.col("size") == F.col("grid")).alias("smaller"))
+           .groupBy("halvings").agg(F.sum(F.col("larger").cast("double") * F.col("smaller")).alias("pairs"),
+                                    F.sum("smaller").alias("clusters")))
+    free = met.where(F.col("pairs") <= CROWD * F.col("clusters")).agg(F.min("halvings")).first()[0]
+    return most if free is None else free
+
+
+def ward_points(points: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Cluster label of each weighted point: latitude, longitude, clusterAgglomerative."""
     checkpoint_root(points.sparkSession)
     rad = points.select("pid", "latitude", "longitude", "weight",
@@ -85,9 +116,11 @@ def ward_points(points: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     clusters = rad.select(F.col("pid").alias("cid"), F.col("weight").cast("double").alias("n"),
                           (F.col("rx") * F.col("weight")).alias("sx"),
                           (F.col("ry") * F.col("weight")).alias("sy")).checkpoint()
-    bounds = [threshold / (2 ** k) for k in range(stages, -1, -1)]
     rounds = 0
-    for bound in bounds:
+    halvings = MOST_HALVINGS + 1
+    while halvings:
+        halvings = halvings_for(clusters, threshold, halvings - 1)
+        bound = threshold / 2 ** halvings
         while True:
             rounds += 1
             merges, seen = rewritten(_merge_round(clusters, bound), f"{folder}/merges-{rounds}", count)

@@ -107,7 +107,7 @@ def _plan(df):
 
 
 def test_grid_joins_are_equi_joins(spark):
-    from busdensity.clustering.dbscan import neighbour_pairs
+    from busdensity.clustering.dbscan import in_cubes, near_cubes, neighbours
     from busdensity.clustering.points import weighted_points
     from busdensity.clustering.ward import _merge_round
 
@@ -116,7 +116,9 @@ def test_grid_joins_are_equi_joins(spark):
     clusters = points.select(F.col("pid").alias("cid"), F.col("weight").cast("double").alias("n"),
                              (F.radians("latitude") * F.col("weight")).alias("sx"),
                              (F.radians("longitude") * F.col("weight")).alias("sy"))
-    for df in (neighbour_pairs(points, 0.35), _merge_round(clusters, 0.001)):
+    placed = in_cubes(points, 0.35)
+    pairs = neighbours(placed, near_cubes(placed.select("cube").distinct()), placed, "weight", 0.35)
+    for df in (pairs, _merge_round(clusters, 0.001)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
