@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from busdensity.operators import enrich, feed_audit
 from busdensity.session import new_run_folder
-from busdensity.sources.tables import (LandedTables, parse_feed_payloads, read_arrivals, read_clustered_stops,
+from busdensity.sources.areas import areas_in_service
+from busdensity.sources.tables import (LandedTables, parse_feed_payloads, read_arrivals,
                                        read_feed_payloads, read_polls, read_stop_catalogue, rejected_payloads)
 
 log = logging.getLogger(__name__)
@@ -44,5 +45,5 @@ def load_feed_payloads(spark: SparkSession, root: str, rejected: str | None = No
 def snapshot_publish_history(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot that the continuous job publishes when polls are handled as they land."""
     t = LandedTables(root)
-    stops = enrich.resolve_all_stops(read_clustered_stops(spark, t.clustered_stops), read_stop_catalogue(spark, t.stop_catalogue))
+    stops = enrich.resolve_all_stops(areas_in_service(spark, t.clustered_stops), read_stop_catalogue(spark, t.stop_catalogue))
     return feed_audit.publish_history(read_polls(spark, t.polls), read_arrivals(spark, t.arrivals), stops)

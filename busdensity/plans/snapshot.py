@@ -17,14 +17,14 @@ from busdensity.operators.joins import join_dimension
 from busdensity.operators.nearest import attach_nearest
 from busdensity.session import new_run_folder
 from busdensity.sources import published
-from busdensity.sources.tables import (LandedTables, read_arrivals, read_clustered_stops,
-                                       read_polls, read_stop_catalogue)
+from busdensity.sources.areas import areas_in_service
+from busdensity.sources.tables import LandedTables, read_arrivals, read_polls, read_stop_catalogue
 
 
 def _inputs(spark: SparkSession, root: str):
     t = LandedTables(root)
     return (read_polls(spark, t.polls), read_arrivals(spark, t.arrivals),
-            read_clustered_stops(spark, t.clustered_stops),
+            areas_in_service(spark, t.clustered_stops),
             read_stop_catalogue(spark, t.stop_catalogue))
 
 
@@ -33,7 +33,7 @@ def latest_snapshot(spark: SparkSession, root: str, keep_extra: bool = False,
                     catalogue: DataFrame | None = None) -> DataFrame:
     """Snapshot rows of the newest successful non-empty poll (not yet published).
 
-    ``clustered`` and ``catalogue`` replace the landed stop tables.
+    ``clustered`` and ``catalogue`` replace the stop tables in service.
     """
     polls, arrivals, stored, landed = _inputs(spark, root)
     rows = enrich.latest_poll_arrivals(polls, arrivals, poll_id)

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from busdensity.clustering.relabel import keep_labels
 from busdensity.clustering.ward import ward
 from busdensity.operators.discovery import lookup_landed
 from busdensity.plans.clustering import CLUSTERED_COLUMNS, publish_clustered_table
 from busdensity.plans.snapshot import publish_latest_snapshot
 from busdensity.session import new_run_folder
 from busdensity.sources import published
+from busdensity.sources.areas import areas_folder, areas_in_service
 from busdensity.sources.tables import (LandedTables, read_catalogue_with_additions,
-                                       read_clustered_stops, read_stop_catalogue,
-                                       read_stop_responses)
+                                       read_stop_catalogue, read_stop_responses)
 from busdensity.streaming import density as density_stream
 from busdensity.streaming import discovery as discovery_stream
 from busdensity.streaming import messages as message_stream
@@ -31,7 +32,7 @@ def stop_tables_loader(root: str):
     t = LandedTables(root)
 
     def load(spark: SparkSession):
-        return (read_clustered_stops(spark, t.clustered_stops),
+        return (areas_in_service(spark, t.clustered_stops),
                 read_stop_catalogue(spark, t.stop_catalogue))
 
     return load
@@ -125,7 +126,22 @@ def snapshot_after_discovery(spark: SparkSession, root: str) -> DataFrame:
     return published.read_snapshot(spark, out_root)
 
 
+def _rebuilt_areas(spark: SparkSession, root: str) -> DataFrame:
+    return ward(grown_catalogue(spark, root)).select(*CLUSTERED_COLUMNS)
+
+
 def refresh_stop_areas(spark: SparkSession, root: str) -> DataFrame:
-    """Discover stops, cluster the grown catalogue into areas and publish the stop table."""
-    rows = ward(grown_catalogue(spark, root)).select(*CLUSTERED_COLUMNS)
-    return publish_clustered_table(rows, new_run_folder(spark, "clustered-ward"))
+    """Discover stops, cluster the grown catalogue into areas and publish the stop table.
+
+    Areas are numbered anew; the next snapshot reads them.
+    """
+    return publish_clustered_table(_rebuilt_areas(spark, root), areas_folder(spark))
+
+
+def put_areas_in_service(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the areas as above, but publish them under the labels of the areas that they replace.
+
+    Snapshots, dashboards and density history by label stay comparable.
+    """
+    in_service = areas_in_service(spark, LandedTables(root).clustered_stops)
+    return publish_clustered_table(keep_labels(_rebuilt_areas(spark, root).checkpoint(), in_service), areas_folder(spark))
