@@ -70,3 +70,24 @@ def test_matches_brute_force(spark, monkeypatch, points, targets, direct):
     # no budget forces the widening ladder instead of the direct comparison
     monkeypatch.setattr(nearest, "DIRECT_PAIRS_LIMIT", 20_000_000 if direct else 0)
     _check(_run(spark, points, tgt, first_level_km=0.5), _brute(points, tgt))
+
+
+def test_crowded_cubes_are_split(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "FULLEST_CUBE", 5)
+    monkeypatch.setattr(nearest, "DIRECT_PAIRS_LIMIT", 0)
+    rng = np.random.default_rng(11)
+    crowd = rng.normal([51.5, -0.1], [0.004, 0.006], size=(600, 2))
+    # pairs of targets mirrored at a meridian are equally far from a point on it
+    mirrored = [(51.52, -0.1 - 2.0 ** -8), (51.52, -0.1 + 2.0 ** -8)]
+    targets = [(f"T{i % 400:03d}", float(a), float(b), i) for i, (a, b) in enumerate([*crowd, *mirrored])]
+    points = [(float(a), float(b)) for a, b in rng.normal([51.5, -0.1], [0.01, 0.3], size=(80, 2))]
+    points += [(51.52, -0.1), (51.5003, -0.1), (0.0, 0.0), targets[0][1:3]]
+    _check(_run(spark, points, targets, growth=4096.0), _brute(points, targets))
+
+
+def test_no_cube_stays_crowded(spark):
+    rng = np.random.default_rng(12)
+    targets = spark.createDataFrame(rng.random((5000, 3)).tolist(), "tx double, ty double, tz double")
+    splits = nearest.splits_needed(targets, 2.0)
+    cube = nearest._cube("t", 2.0 / 2 ** splits)
+    assert 0 < targets.groupBy(cube.alias("cube")).count().agg({"count": "max"}).first()[0] <= nearest.FULLEST_CUBE
