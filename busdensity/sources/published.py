@@ -39,43 +39,48 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def _numbered(spark: SparkSession, parent: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of every folder ``<prefix><number>[-<token>]`` under ``parent``, complete or not.
+
+    In ascending order of numbers, attempts of one number by name.  One listing; no folder is opened.
+    """
+    fs, p, _ = _fs(spark, parent)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+    numbers = [(name[len(prefix):].split("-", 1)[0], name) for name in names if name.startswith(prefix)]
+    return [(n, f"{parent.rstrip('/')}/{name}") for n, name in sorted((int(n), name) for n, name in numbers if n.isdigit())]
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """True once Spark's commit wrote ``_SUCCESS`` into ``folder``."""
+    fs, p, _ = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(p)
+
+
 def complete_folders(spark: SparkSession, parent: str, prefix: str) -> dict[int, str]:
     """Complete folders ``<prefix><number>[-<token>]`` under ``parent``, by number.
 
-    A folder is complete once Spark's commit wrote ``_SUCCESS`` into it.  When
-    several attempts of one number completed, the first by name is used.
+    When several attempts of one number completed, the first by name is used.
     """
-    fs, p, jvm = _fs(spark, parent)
-    if not fs.exists(p):
-        return {}
     found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        number = name[len(prefix):].split("-", 1)[0]
-        if not number.isdigit() or int(number) in found:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found[int(number)] = status.getPath().toString()
+    for number, path in _numbered(spark, parent, prefix):
+        if number not in found and is_finished(spark, path):
+            found[number] = path
     return found
 
 
-def newest_folder(spark: SparkSession, parent: str, prefix: str, below: int) -> str | None:
-    """The complete folder of the greatest number under ``below``.
+def complete_folder(spark: SparkSession, parent: str, prefix: str, number: int) -> str | None:
+    """The complete folder of one number; no other folder is opened."""
+    return next((path for n, path in _numbered(spark, parent, prefix) if n == number and is_finished(spark, path)), None)
+
+
+def newest_folder(spark: SparkSession, parent: str, prefix: str, below: int | None = None) -> tuple[int, str] | None:
+    """(number, path) of the complete folder of the greatest number, under ``below`` if given.
 
     Folders are tried from the newest on, so how many are opened does not grow
     with how many there are.
     """
-    fs, p, jvm = _fs(spark, parent)
-    if not fs.exists(p):
-        return None
-    found = {status.getPath().getName(): status.getPath() for status in fs.listStatus(p)}
-    numbers = {name: int(name[len(prefix):].split("-", 1)[0]) for name in found if name.startswith(prefix)}
-    for name in sorted(numbers, key=lambda n: (-numbers[n], n)):
-        if numbers[name] < below and fs.exists(jvm.org.apache.hadoop.fs.Path(found[name], "_SUCCESS")):
-            return found[name].toString()
-    return None
+    tried = sorted(_numbered(spark, parent, prefix), key=lambda entry: (-entry[0], entry[1]))
+    return next((entry for entry in tried if (below is None or entry[0] < below) and is_finished(spark, entry[1])), None)
 
 
 def write_once(df: DataFrame, parent: str, prefix: str, number: int, fmt: str = "parquet",
@@ -108,12 +113,12 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = complete_versions(spark, root)
-    return versions[-1] if versions else None
+    newest = newest_folder(spark, root, _PREFIX)
+    return None if newest is None else newest[0]
 
 
 def is_complete(spark: SparkSession, root: str, version: int) -> bool:
-    return version in complete_folders(spark, root, _PREFIX)
+    return complete_folder(spark, root, _PREFIX, version) is not None
 
 
 def write_version(df: DataFrame, root: str, version: int, fmt: str = "csv") -> str:
@@ -147,10 +152,10 @@ def publish(df: DataFrame, root: str, version: int, fmt: str = "csv",
 
 def read_latest(spark: SparkSession, root: str, schema, fmt: str = "csv") -> DataFrame:
     """The newest complete version, or an empty frame when none exists."""
-    folders = complete_folders(spark, root, _PREFIX)
-    if not folders:
+    newest = newest_folder(spark, root, _PREFIX)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    path = folders[max(folders)]
+    path = newest[1]
     if fmt == "csv":
         return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
                 .option("timestampNTZFormat", NTZ_FORMAT).csv(path))
@@ -179,15 +184,14 @@ _BATCH_PREFIX = "batch="
 
 
 def land_once(df: DataFrame, parent: str, batch_id: int,
-              partition_by: list[str] | None = None) -> None:
-    """Keep one micro-batch's rows under ``parent``, once per batch id.
+              partition_by: list[str] | None = None) -> str:
+    """Keep one micro-batch's rows under ``parent``, once per batch id, and return their folder.
 
     A replayed batch whose rows are already complete is skipped, so replays
     neither duplicate nor delete anything.
     """
-    if batch_id in complete_folders(df.sparkSession, parent, _BATCH_PREFIX):
-        return
-    write_once(df, parent, _BATCH_PREFIX, batch_id, partition_by=partition_by)
+    return (complete_folder(df.sparkSession, parent, _BATCH_PREFIX, batch_id)
+            or write_once(df, parent, _BATCH_PREFIX, batch_id, partition_by=partition_by))
 
 
 def read_landed(spark: SparkSession, parent: str, schema, subpath: str | None = None) -> DataFrame:
@@ -203,12 +207,10 @@ def read_landed(spark: SparkSession, parent: str, schema, subpath: str | None =
 
 def read_newest_landed(spark: SparkSession, parent: str, schema, below: int) -> DataFrame:
     """Rows of the newest complete batch under ``parent`` whose number is less than ``below``."""
-    folder = newest_folder(spark, parent, _BATCH_PREFIX, below)
-    return spark.createDataFrame([], schema) if folder is None else spark.read.schema(schema).parquet(folder)
+    newest = newest_folder(spark, parent, _BATCH_PREFIX, below)
+    return spark.createDataFrame([], schema) if newest is None else spark.read.schema(schema).parquet(newest[1])
 
 
 def newest_number(spark: SparkSession, parent: str) -> int:
     """The greatest batch number under ``parent``, complete or not; -1 without any."""
-    fs, p, _ = _fs(spark, parent)
-    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
-    return max((int(n[len(_BATCH_PREFIX):].split("-", 1)[0]) for n in names if n.startswith(_BATCH_PREFIX)), default=-1)
+    return max((number for number, _ in _numbered(spark, parent, _BATCH_PREFIX)), default=-1)

@@ -1,20 +1,24 @@
 """Continuous snapshot publishing.
 
 Polls and predictions arrive as two streams, unioned into one micro-batch
-input.  Each micro-batch first lands its rows in the job's state folder, one
-folder per batch id (so a replayed batch rewrites the same folder), then
-finds the newest successful poll seen so far that has rows.  When that poll,
-or the number of its rows read so far, differs from what was last published,
-its rows are enriched against freshly read stop tables and published as
-snapshot version ``batch_id``; a log row records what each version holds.
+input.  Each micro-batch lands its predictions in the job's state folder, one
+folder per batch id (so a replayed batch adds nothing), and brings a small
+table of open polls up to date: those that may still be published, with the
+rows read so far and the folders that hold them.  When the newest successful
+poll with rows, or the number of its rows, differs from what was last
+published, its rows are enriched against freshly read stop tables and published
+as snapshot version ``batch_id``; a log row records what each version holds.
 Failed or empty polls and polls that land after a newer one change nothing.
+
+Only the newest table of open polls and the newest log row are read, so a batch
+costs the same at any age of the stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +32,6 @@ from busdensity.streaming.sources import read_parquet_stream, trigger_args
 STATE_FIELDS = ["poll_id", "vehicleId", "naptanId", "timeToStation"]
 _STATE_WITHOUT_POLL = T.StructType([f for f in schemas.ARRIVALS.fields
                                     if f.name in STATE_FIELDS and f.name != "poll_id"])
-# Poll columns the stream carries; the others are not needed to pick the newest poll.
-_POLL_FIELDS_KEPT = ("poll_id", "requested_at", "status")
 PUBLISH_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("poll_id", T.LongType()),
@@ -59,54 +61,63 @@ class SnapshotFolders:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.polls = f"{self.root}/state/polls"
+        self.open_polls = f"{self.root}/state/open_polls"
         self.arrivals = f"{self.root}/state/arrivals"
-        self.poll_rows = f"{self.root}/state/poll_rows"
         self.publish_log = f"{self.root}/publish_log"
         self.snapshots = f"{self.root}/snapshots"
         self.checkpoint = f"{self.root}/checkpoint"
 
 
-POLL_ROWS_SCHEMA = T.StructType([
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-def _newest_poll(spark: SparkSession, folders: SnapshotFolders):
-    """(poll_id, requested_at, rows) of the newest successful poll with rows read so far."""
-    polls = published.read_landed(spark, folders.polls, schemas.POLLS)
-    rows = (published.read_landed(spark, folders.poll_rows, POLL_ROWS_SCHEMA)
-            .groupBy("poll_id").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0))
-    return (polls.where(F.col("status") == 200).dropDuplicates(["poll_id"])
-            .join(rows, "poll_id")
-            .orderBy(F.col("requested_at").desc_nulls_last(), F.col("poll_id").desc())
-            .select("poll_id", "requested_at", "rows").first())
+# ``successful`` is null until the poll itself has landed; ``requested_us`` is its request time in microseconds.
+OPEN_POLLS_SCHEMA = "poll_id long, requested_us long, successful boolean, rows long, folders array<string>"
 
 
-def _last_published(spark: SparkSession, folders: SnapshotFolders, before: int):
-    return (published.read_landed(spark, folders.publish_log, PUBLISH_LOG_SCHEMA)
-            .where(F.col("version") < before)
-            .orderBy(F.col("version").desc()).first())
+def _age(requested_us: Column, poll_id: Column) -> Column:
+    """Orders polls from old to new; one without a request time is oldest."""
+    return F.struct(F.coalesce(requested_us.cast("long"), F.lit(-2 ** 63)).alias("us"), poll_id.cast("long").alias("id"))
 
 
-def _land_batch(batch: DataFrame, batch_id: int, folders: SnapshotFolders) -> None:
-    """Keep this micro-batch's rows: polls, the predictions' snapshot columns by poll,
-    and rows per poll."""
+def with_batch(open_polls: DataFrame, batch: DataFrame, folder: str) -> DataFrame:
+    """``open_polls`` brought up to date with the polls and predictions of a batch, which landed in ``folder``."""
+    none = F.lit(None)
     polls = batch.where(F.col("kind") == "poll").select(
-        *[F.col(f.name) if f.name in _POLL_FIELDS_KEPT
-          else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.POLLS.fields])
-    published.land_once(polls, folders.polls, batch_id)
+        "poll_id", F.when(F.col("status") == 200, F.unix_micros("requested_at")).alias("requested_us"),
+        F.coalesce(F.col("status") == 200, F.lit(False)).alias("successful"), F.lit(0).cast("long").alias("rows"),
+        F.array().cast("array<string>").alias("folders"))
+    rows = (batch.where(F.col("kind") == "arrival").groupBy("poll_id").agg(F.count(F.lit(1)).alias("rows"))
+            .select("poll_id", none.cast("long").alias("requested_us"), none.cast("boolean").alias("successful"), "rows",
+                    F.array(F.lit(folder)).alias("folders")))
+    return (open_polls.unionByName(polls).unionByName(rows).groupBy("poll_id")
+            .agg(F.max("requested_us").alias("requested_us"), F.max("successful").alias("successful"),
+                 F.sum("rows").alias("rows"), F.array_sort(F.flatten(F.collect_list("folders"))).alias("folders")))
+
+
+def _land_batch(batch: DataFrame, batch_id: int, folders: SnapshotFolders):
+    """Keep a batch's predictions and the open polls after it; returns the newest that can be published.
+
+    Polls older than that one are closed.  Predictions of a closed poll that
+    come later stay behind as one row of the table.
+    """
+    spark = batch.sparkSession
     arrivals = batch.where(F.col("kind") == "arrival").select(*STATE_FIELDS)
-    published.land_once(arrivals, folders.arrivals, batch_id, partition_by=["poll_id"])
-    published.land_once(arrivals.groupBy("poll_id").agg(F.count(F.lit(1)).alias("rows")),
-                        folders.poll_rows, batch_id)
-
-
-def poll_rows_so_far(spark: SparkSession, folders: SnapshotFolders, poll_id: int) -> DataFrame:
-    """Every prediction of one poll landed by the stream so far."""
-    return (published.read_landed(spark, folders.arrivals, _STATE_WITHOUT_POLL,
-                                  subpath=f"poll_id={poll_id}")
-            .withColumn("poll_id", F.lit(poll_id).cast("long")))
+    folder = published.land_once(arrivals, folders.arrivals, batch_id, partition_by=["poll_id"])
+    before = published.read_newest_landed(spark, folders.open_polls, OPEN_POLLS_SCHEMA, below=batch_id)
+    polls = with_batch(before, batch, folder).persist()
+    age = _age(F.col("requested_us"), F.col("poll_id"))
+    try:
+        newest = polls.where("successful AND rows > 0").orderBy(age.desc()).first()
+        may_come = F.lit(True) if newest is None else age >= _age(F.lit(newest["requested_us"]), F.lit(newest["poll_id"]))
+        published.land_once(polls.where(F.col("successful").isNull() | F.col("successful") & may_come).coalesce(1), folders.open_polls, batch_id)
+    finally:
+        polls.unpersist()
+    return newest
+
+
+def poll_rows_so_far(spark: SparkSession, poll) -> DataFrame:
+    """Every prediction of one open poll landed by the stream so far, with the poll's request time."""
+    return (spark.read.schema(_STATE_WITHOUT_POLL).parquet(*[f"{f}/poll_id={poll['poll_id']}" for f in poll["folders"]])
+            .withColumn("poll_id", F.lit(poll["poll_id"]).cast("long"))
+            .withColumn("requested_at", F.timestamp_micros(F.lit(poll["requested_us"]).cast("long"))))
 
 
 def stop_tables_version(spark: SparkSession, *tables: DataFrame) -> tuple:
@@ -151,21 +162,15 @@ def snapshot_batch_handler(folders: SnapshotFolders,
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            _land_batch(batch, batch_id, folders)
+            newest = _land_batch(batch, batch_id, folders)
         finally:
             batch.unpersist()
-        newest = _newest_poll(spark, folders)
         if newest is None:
             return
-        last = _last_published(spark, folders, before=batch_id)
+        last = published.read_newest_landed(spark, folders.publish_log, PUBLISH_LOG_SCHEMA, below=batch_id).first()
         if last is not None and last["poll_id"] == newest["poll_id"] and last["rows"] == newest["rows"]:
             return
-        poll = (published.read_landed(spark, folders.polls, schemas.POLLS)
-                .where(F.col("poll_id") == F.lit(newest["poll_id"]))
-                .select("poll_id", "requested_at").limit(1))
-        rows = enrich.enrich_with_resolution(
-            poll_rows_so_far(spark, folders, newest["poll_id"]).join(F.broadcast(poll), "poll_id"),
-            resolution_for(spark))
+        rows = enrich.enrich_with_resolution(poll_rows_so_far(spark, newest), resolution_for(spark))
         if published.publish(rows, folders.snapshots, batch_id, max_attempts=max_attempts):
             entry = spark.createDataFrame([(batch_id, newest["poll_id"], newest["rows"])],
                                           PUBLISH_LOG_SCHEMA)

@@ -4,6 +4,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from busdensity.operators import density as dens
 from busdensity.plans import snapshot as batch_jobs
@@ -71,7 +72,11 @@ def test_snapshot_stream_with_restart_equals_batch(spark, landing, scratch):
     q.awaitTermination()
     got_density = density_stream.read_density(spark, out)
     want_density = dens.bus_density(want)
-    assert [tuple(r)[:2] for r in got_density.collect()] == [tuple(r)[:2] for r in want_density.collect()]
+    want_density = want_density.select(*got_density.columns).orderBy(F.col("buses_approaching").desc(), "clusterAgglomerative")
+    # the colour, last, is a list
+    got_rows, want_rows = ([(*r[:-1], *r[-1]) for r in df.collect()] for df in (got_density, want_density))
+    assert len(got_rows) == len(want_rows)
+    assert all(g == pytest.approx(w) for g, w in zip(got_rows, want_rows))
     assert published.latest_version(spark, out) == versions[-1]
 
 
@@ -95,6 +100,26 @@ def test_failed_or_older_poll_keeps_snapshot(spark, landing, scratch):
     assert published.complete_versions(spark, f"{root}/snapshots") == before
 
 
+def test_a_batch_opens_as_many_folders_at_any_age(spark, scratch, monkeypatch):
+    opened, inner = [], published.is_finished
+    monkeypatch.setattr(published, "is_finished", lambda session, folder: opened.append(folder) or inner(session, folder))
+    handle = snapshot_stream.snapshot_batch_handler(
+        snapshot_stream.SnapshotFolders(scratch), stop_tables_loader(data_dir("sf0.001")))
+    stop = spark.read.parquet(LandedTables(data_dir("sf0.001")).clustered_stops).first()["naptanId"]
+    counts = []
+    for n in range(8):
+        # made-up polls: each batch brings a poll, one prediction of it and a late one of the poll before
+        rows = [("poll", n, n, 200, None, None, None), ("arrival", n, None, None, f"BUS{n}", stop, 60),
+                ("arrival", n - 1, None, None, "LATE", stop, 90)]
+        batch = spark.createDataFrame(rows, "kind string, poll_id long, at long, status int, vehicleId string, "
+                                            "naptanId string, timeToStation long")
+        opened.clear()
+        handle(batch.withColumn("requested_at", F.timestamp_seconds("at")).drop("at"), n)
+        counts.append(len(opened))
+    assert counts[-1] == counts[2]
+    assert [r["vehicleId"] for r in published.read_snapshot(spark, f"{scratch}/snapshots").collect()] == ["BUS7"]
+
+
 def test_message_log_with_restart_equals_batch(spark, scratch):
     src = data_dir("odd")
     frame = pd.read_parquet(os.path.join(src, "messages.parquet"))
