@@ -85,3 +85,21 @@ def ward(ids, lat, lon, threshold=0.001):
         for i in groups[g][0]:
             labels[i] = num
     return labels
+
+
+def least_inertia(points, k, starts):
+    """The least sum of squared distances that k-means reaches from ``starts`` random choices of far centres."""
+    rng, best = np.random.default_rng(1), np.inf
+    for _ in range(starts):
+        centres = points[[rng.integers(len(points))]]
+        while len(centres) < k:
+            gap = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, points[rng.choice(len(points), p=gap / gap.sum())]])
+        for _ in range(300):
+            own = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            moved = np.array([points[own == i].mean(axis=0) if (own == i).any() else centres[i] for i in range(k)])
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        best = min(best, ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum())
+    return best

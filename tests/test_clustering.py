@@ -102,6 +102,31 @@ def test_kmeans_elbow_k1_is_exact(spark):
     assert got[1]["inertia"] < got[0]["inertia"]
 
 
+def test_kmeans_inertia_is_near_the_least(spark):
+    cat = read_stop_catalogue(spark, LandedTables(data_dir("sf0.01")).stop_catalogue)
+    pts = cat.select("latitude", "longitude").toPandas().dropna().to_numpy()
+    got = {r["k"]: r["inertia"] for r in km.kmeans_elbow(cat, ks=[4, 12, 10**6]).collect()}
+    assert got[10**6] == 0
+    for k in (4, 12):
+        assert got[k] <= 1.1 * brute_force.least_inertia(pts, k, starts=25)
+
+
+def test_kmeans_fits_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame([(i, float(a), float(b), 1) for i, (a, b) in enumerate(rng.normal(size=(600, 2)))],
+                                   "pid long, latitude double, longitude double, weight long")
+    monkeypatch.setattr(km, "START_SAMPLE", 100)  # so that the passes over all points have work left
+    read, one_pass = [], km._pass
+    monkeypatch.setattr(km, "_pass", lambda *args: read.append(1) or one_pass(*args))
+
+    def passes(ks):
+        read.clear()
+        km.fit_centres(points, ks, restarts=2)
+        return len(read)
+
+    assert passes([2, 3, 4]) == max(passes([k]) for k in (2, 3, 4)) > 1
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
