@@ -205,6 +205,23 @@ def read_landed(spark: SparkSession, parent: str, schema, subpath: str | None =
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_landed_batches(spark: SparkSession, parent: str, schema, batch_ids: list[int]) -> DataFrame:
+    """Rows of the given landed batches; no other batch is opened."""
+    wanted, found = set(batch_ids), {}
+    for number, path in _numbered(spark, parent, _BATCH_PREFIX) if wanted else []:
+        if number in wanted and number not in found and is_finished(spark, path):
+            found[number] = path
+    if found.keys() != wanted:
+        raise FileNotFoundError(f"{parent} lacks the batches {sorted(wanted - found.keys())}")
+    return spark.read.schema(schema).parquet(*found.values()) if found else spark.createDataFrame([], schema)
+
+
+def newest_landed_batch(spark: SparkSession, parent: str) -> int:
+    """The number of the newest complete batch under ``parent``; -1 without any."""
+    newest = newest_folder(spark, parent, _BATCH_PREFIX)
+    return -1 if newest is None else newest[0]
+
+
 def read_newest_landed(spark: SparkSession, parent: str, schema, below: int) -> DataFrame:
     """Rows of the newest complete batch under ``parent`` whose number is less than ``below``."""
     newest = newest_folder(spark, parent, _BATCH_PREFIX, below)

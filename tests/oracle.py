@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("arrivals", "polls", "stop_catalogue", "clustered_stops", "stop_responses", "messages", "lookup_service")
+TABLES = ("arrivals", "polls", "stop_catalogue", "clustered_stops", "stop_responses", "messages", "lookup_service", "feed_payloads")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
