@@ -3,9 +3,9 @@
 Every window of a text belongs to the run of windows around its smallest hashed
 gram, so equal windows belong to runs with the same gram.  Runs whose gram also
 occurs in another text are dealt out by that gram, which brings all copies of a
-window into one shard.  A shard sorts its windows with a suffix array, built
-from their first bytes by refining only the groups that are still tied, and
-reads equal windows off the common prefixes of neighbours.  Windows of a gram
+window into one shard.  A shard builds the suffix array of its runs by doubling
+ranks, refining only the groups that are still tied, and reads equal windows off
+the common prefixes of neighbours.  Windows of a gram
 that fills more than one shard are looked up in the earlier shards by binary
 search.  Texts that are equal as a whole are handled once.
 """
@@ -27,7 +27,11 @@ from busdensity.llm.words import _DOWN, _UP, _VALUES, BLOCK, mix, text_runs, utf
 GRAM = 16
 #: Bytes of runs that one suffix array covers.
 SHARD = 4 << 20
+#: Stretches of a shard's text whose common prefixes are worked out side by side.
+STRETCHES = 1 << 12
 _PLACE = np.uint64((1 << 24) - 1)
+#: The least numbers that take 1, 2, ... 8 bytes.
+_BYTES = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -94,28 +98,81 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("doc", "text", "places").mapInArrow(*by_batch(step, "gram long, doc long, start int, bytes binary"))
 
 
-def sorted_windows(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(order, class) of the windows that start at ``at``: sorted by their bytes, equal ones in one class.
+def leading_bytes(data: np.ndarray, beyond: int) -> np.ndarray:
+    """The eight bytes from each position on as one number; zeros follow the data, and ``beyond`` more positions."""
+    padded = np.append(data, np.zeros(beyond + 8, np.uint8))
+    return np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(">u8").ravel().astype(np.uint64)
+
 
-    Starts from the first eight bytes and refines only what is still tied.
+def suffix_array(data: np.ndarray, eight: np.ndarray) -> np.ndarray:
+    """Start of every suffix of ``data``, in the order of their bytes.
+
+    Suffixes are sorted by their first eight bytes.  Then each pass doubles how many
+    bytes count: suffixes that are still tied are sorted by the rank of what follows
+    the part that they share, and those that stand alone are never touched again.
+    """
+    n = len(data)
+    order = np.argsort(eight[:n], kind="stable")
+    first = eight[order]
+    new = np.append(True, first[1:] != first[:-1])[:n]
+    rank = np.empty(n, np.int64)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    tied, depth = np.flatnonzero(~(new & np.append(new[1:], True))), 8
+    while len(tied):
+        start = order[tied]
+        after = start + depth
+        # where the data ends, the shorter suffix comes first
+        follows = np.where(after < n, rank[np.minimum(after, n - 1)], n - 1 - after)
+        key = rank[start] * (2 * n + 2) + follows + n + 1
+        again = np.argsort(key, kind="stable")
+        key, start = key[again], start[again]
+        order[tied] = start
+        new = np.append(True, key[1:] != key[:-1])
+        rank[start] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        tied = tied[~(new & np.append(new[1:], True))]
+        depth *= 2
+    return order
+
+
+def common_prefixes(eight: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """Bytes, up to ``most``, that each suffix in ``order`` shares with the one before it.
+
+    Suffixes are taken in the order of the text: the next one shares at most one byte
+    less, so comparing goes on where it stopped.  Many stretches of the text advance
+    side by side.
     """
-    eight = np.zeros(len(data) + 8, np.uint64)
-    for k in range(8):
-        eight[:len(data)] |= np.append(data[k:], np.zeros(k, np.uint8)).astype(np.uint64) << np.uint64(8 * (7 - k))
-    order = np.argsort(eight[at], kind="stable")
-    first = eight[at[order]]
-    new = np.append(True, first[1:] != first[:-1])  # where a class begins
-    for depth in [*range(8, length - 8, 8), length - 8]:
-        group = np.cumsum(new)
-        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
-        if not len(tied):
-            break
-        value = eight[at[order[tied]] + depth]
-        again = np.lexsort((value, group[tied]))
-        order[tied] = order[tied][again]
-        value, mine = value[again], group[tied]
-        new[tied[1:]] |= (value[1:] != value[:-1]) & (mine[1:] == mine[:-1])
-    return order, np.cumsum(new) - 1
+    n = len(order)
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    stretch = max(1, n // STRETCHES)
+    at = np.arange(0, n, stretch)
+    shared, found = np.zeros(len(at), np.int64), np.zeros(n, np.int64)
+    for _ in range(stretch):
+        if at[-1] >= n:
+            at, shared = at[:-1], shared[:-1]
+        other = before[at]
+        shared = np.where(other < 0, 0, np.maximum(shared - 1, 0))
+        live = np.flatnonzero((other >= 0) & (shared < most))
+        while len(live):
+            differ = eight[at[live] + shared[live]] ^ eight[other[live] + shared[live]]
+            same = 8 - np.searchsorted(_BYTES, differ, "right")
+            shared[live] += same
+            live = live[(same == 8) & (shared[live] < most)]
+        found[at] = shared
+        at = at + 1
+    return np.minimum(found[order], most)
+
+
+def sorted_windows(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order, class) of the windows that start at ``at``: sorted by their bytes, equal ones in one class."""
+    eight = leading_bytes(data, length)
+    order = suffix_array(data, eight)
+    kind = np.cumsum(common_prefixes(eight, order, length) < length)
+    window = np.full(len(data), -1)
+    window[at] = np.arange(len(at))
+    window = window[order]
+    kind, window = kind[window >= 0], window[window >= 0]
+    return window, np.cumsum(np.append(False, kind[1:] != kind[:-1]))
 
 
 def earlier_windows(docs: np.ndarray, runs: pa.Array, length: int, before: list[tuple[np.ndarray, np.ndarray]]):
