@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busdensity.functions.text import row_digest
 from busdensity.functions.times import wall_clock
 from busdensity.operators.enrich import successful_polls
 from busdensity.operators.joins import join_dimension
@@ -37,10 +38,12 @@ def poll_landing_audit(polls: DataFrame, arrivals: DataFrame) -> DataFrame:
 def repeated_predictions(arrivals: DataFrame, polls: DataFrame) -> DataFrame:
     """Per poll with rows: rows, distinct rows and the surplus copies of repeated rows.
 
-    Rows are compared on every column.  Grouping on the whole row spreads a
-    hot stop over many keys; the per-poll totals are then summed.
+    Rows are compared on every column, by a digest of the whole row: a task
+    keeps all different rows of its part of the feed, so these must be small.
+    It also spreads a hot stop over many keys; the per-poll totals are then summed.
     """
-    copies = (arrivals.groupBy(*arrivals.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = arrivals.select("poll_id", row_digest(*arrivals.columns).alias("row"))
+    copies = (rows.groupBy("poll_id", "row").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("poll_id")
               .agg(F.sum("n").cast("long").alias("rows"),
                    F.count(F.lit(1)).alias("distinct_rows"),
